@@ -1,0 +1,24 @@
+"""Join helpers with a checked broadcast.
+
+A side is broadcast only after counting it (at most ``max_rows + 1`` rows are looked at); above
+the bound the join is left to Spark, which shuffles on the key and lets AQE split skewed
+partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The side is cached so the size check and the join read it once.
+    """
+    cached = df.cache()
+    if cached.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(cached)
+    return cached
