@@ -22,6 +22,11 @@ BOOLEAN = "boolean"
 
 _JSON_WS = "[ \\t\\r\\n]*"
 
+# Type names reported by ``schema_of_variant`` for JSON scalars.
+INTEGER_SCHEMA = "BIGINT"
+STRING_SCHEMA = "STRING"
+NULL_SCHEMA = "VOID"
+
 
 def payload_text(value: Column) -> Column:
     """Message bytes as text, or null when they are not valid UTF-8."""
@@ -57,6 +62,12 @@ def kind_of(variant: Column) -> Column:
     )
 
 
+def schema_at(obj: Column, path: str) -> Column:
+    """``schema_of_variant`` of the value at ``path``: ``BIGINT``, ``STRING``, ``VOID`` (JSON null),
+    ``DECIMAL(..)``, ``OBJECT<..>``, ``ARRAY<..>``...; null when the path is absent."""
+    return F.schema_of_variant(F.try_variant_get(obj, path, "variant"))
+
+
 def field(obj: Column, path: str) -> Column:
     """The VARIANT at ``path`` (``$.a.b``); null when absent."""
     return F.try_variant_get(obj, path, "variant")

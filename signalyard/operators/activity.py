@@ -50,9 +50,9 @@ UNKNOWN_LANGUAGE = "(Unknown)"
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 
-def decode_activity(messages: DataFrame) -> DataFrame:
+def decode_activity(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per message position: ``partition, offset, timestamp, reason`` and the twelve fields."""
-    return decode_json_messages(messages, ACTIVITY_FIELDS, keep=["partition", "offset", "timestamp"])
+    return decode_json_messages(messages, ACTIVITY_FIELDS, keep=["partition", "offset", "timestamp"], dedupe=dedupe)
 
 
 def valid_events(decoded: DataFrame) -> DataFrame:

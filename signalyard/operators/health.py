@@ -29,7 +29,7 @@ HEALTH_FIELDS = [
 ]
 
 
-def decode_health(messages: DataFrame) -> DataFrame:
+def decode_health(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per message position with ``reason`` (null when valid) and the typed event.
 
     Columns: ``partition, offset, timestamp`` (the envelope's), ``reason``, then ``id``,
@@ -40,6 +40,7 @@ def decode_health(messages: DataFrame) -> DataFrame:
         HEALTH_FIELDS,
         keep=["partition", "offset", "timestamp"],
         domain_check=F.col("health").isin(list(HEALTH_LEVELS)),
+        dedupe=dedupe,
     )
     return decoded.select(
         "partition",

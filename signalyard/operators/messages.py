@@ -37,11 +37,10 @@ def _value(obj: Column, f: Field) -> Column:
     return J.get_string(obj, path)
 
 
-def _type_ok(obj: Column, f: Field) -> Column:
-    path = f"$.{f.json_name}"
+def _type_ok(schema: Column, obj: Column, f: Field) -> Column:
     if f.kind == "string_array":
-        return J.string_array_ok(obj, path)
-    return J.field_kind(obj, path) == f.kind
+        return J.string_array_ok(obj, f"$.{f.json_name}")
+    return schema == (J.INTEGER_SCHEMA if f.kind == J.INTEGER else J.STRING_SCHEMA)
 
 
 def decode_json_messages(
@@ -49,6 +48,7 @@ def decode_json_messages(
     fields: list[Field],
     keep: list[str],
     domain_check: Column | None = None,
+    dedupe: bool = True,
 ) -> DataFrame:
     """One row per message position: ``keep`` columns, ``reason`` and the typed fields.
 
@@ -56,13 +56,22 @@ def decode_json_messages(
     value), ``malformed`` (not UTF-8 text of one JSON object), ``missing`` (a required field
     absent or null), ``type`` (a field of the wrong JSON type) and, when ``domain_check`` is
     given, ``domain`` (that check false on the typed fields).  Extra fields are ignored.
+    With ``dedupe=False`` the caller removes replayed positions itself (streams do it with state).
+
+    The payload is parsed once, and each field's JSON type is read once into its own column, so
+    the generated code stays small.
     """
     value = F.col("value")
     obj = J.parse_object(J.payload_text(value))
-    staged = messages.select(*keep, "topic", obj.alias("__obj"), (value.isNull() | (F.length(value) == 0)).alias("__empty"))
+    parsed = messages.select(
+        *keep, "topic", obj.alias("__obj"), (value.isNull() | (F.length(value) == 0)).alias("__empty")
+    )
     o = F.col("__obj")
-    present = [J.is_present(J.field_kind(o, f"$.{f.json_name}")) for f in fields]
-    typed = [_type_ok(o, f) for f in fields]
+    typed_cols = [J.schema_at(o, f"$.{f.json_name}").alias(f"__s{i}") for i, f in enumerate(fields)]
+    staged = parsed.select("*", *typed_cols)
+    schemas = [F.col(f"__s{i}") for i in range(len(fields))]
+    present = [s.isNotNull() & (s != J.NULL_SCHEMA) for s in schemas]
+    typed = [_type_ok(s, o, f) for s, f in zip(schemas, fields)]
     reason = (
         F.when(F.col("__empty"), F.lit("empty"))
         .when(o.isNull(), F.lit("malformed"))
@@ -80,7 +89,9 @@ def decode_json_messages(
             "reason",
             F.when(F.col("reason").isNull() & ~domain_check, F.lit("domain")).otherwise(F.col("reason")),
         )
-    return out.dropDuplicates(POSITION).drop("topic")
+    if dedupe:
+        out = out.dropDuplicates(POSITION)
+    return out.drop("topic")
 
 
 def _all(conds: list[Column]) -> Column:

@@ -130,3 +130,27 @@ def event_time_type_window(spark: SparkSession, data_dir: str) -> DataFrame:
     events = _events(spark, data_dir).withColumn("event_time", A.event_time(F.col("created_at")))
     events = events.where(F.col("event_time").isNotNull())
     return sliding_counts(events, F.col("event_time"), ["event_type"], TYPE_WINDOW_S, SLIDE_S)
+
+
+def activity_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded events appended to a fresh Avro archive, read back whole."""
+    from signalyard.session import new_work_dir
+    from signalyard.sources.avro_archive import append_events, read_events
+
+    path = new_work_dir(spark, "activity_archive")
+    append_events(_events(spark, data_dir), path)
+    return read_events(spark, path)
+
+
+def language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole streaming job over the topic archive: decoded, enriched, windowed, snapshotted."""
+    from signalyard.session import new_work_dir
+    from signalyard.streaming.common import topic_archive_stream
+    from signalyard.streaming.language_trends import TrendPaths, run_language_trends
+
+    schema = read_table(spark, data_dir, ACTIVITY_MESSAGES).schema
+    stream = topic_archive_stream(spark, data_dir, schema, glob=f"{ACTIVITY_MESSAGES}.parquet")
+    paths = TrendPaths(new_work_dir(spark, "language_trends"))
+    return run_language_trends(
+        spark, stream, _repos(spark, data_dir), paths, REPO_PREFIX, length_s=LANGUAGE_WINDOW_S, slide_s=SLIDE_S
+    )

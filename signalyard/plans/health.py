@@ -127,3 +127,15 @@ def event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     insert_absent(H.stored_events(_decoded(spark, data_dir)), base, delta_path)
     delta = read_folder(spark, delta_path, STORE_SCHEMA).select(*H.STORED_COLUMNS)
     return base.unionByName(delta)
+
+
+def exactly_once_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole health job over the topic archive, continuing the given store; returns the store after it."""
+    from signalyard.streaming.common import topic_archive_stream
+    from signalyard.streaming.health_ingest import IngestPaths, run_ingest
+
+    schema = read_table(spark, data_dir, HEALTH_MESSAGES).schema
+    stream = topic_archive_stream(spark, data_dir, schema, glob=f"{HEALTH_MESSAGES}.parquet")
+    partitions = _messages(spark, data_dir).select("partition").distinct()
+    paths = IngestPaths(new_work_dir(spark, "health_ingest"))
+    return run_ingest(spark, stream, partitions, paths, prior=_store(spark, data_dir))
