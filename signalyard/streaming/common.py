@@ -20,16 +20,23 @@ from pyspark.sql.utils import AnalysisException
 VERSION = "version"
 
 
-def topic_archive_stream(
+def folder_stream(
     spark: SparkSession, folder: str, schema, glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the files of a topic archive folder (optionally only files matching ``glob``)."""
+    """Stream the Parquet files of a folder (optionally only files matching ``glob``)."""
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(folder)
+    return reader.parquet(folder)
+
+
+def topic_archive_stream(
+    spark: SparkSession, folder: str, schema, glob: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream the files of a topic archive folder (optionally only files matching ``glob``)."""
+    stream = folder_stream(spark, folder, schema, glob, max_files_per_trigger)
     return stream.withColumn("timestamp", F.col("timestamp").cast("timestamp"))
 
 
