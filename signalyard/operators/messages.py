@@ -2,8 +2,9 @@
 
 A topic archive has the columns of Spark's Kafka source (``key, value, topic, partition, offset,
 timestamp``).  Rows that share ``(topic, partition, offset)`` are one message delivered twice (a
-replay), so results are de-duplicated on that position.  Decoding is narrow; the single shuffle is
-the position de-duplication, which hashes on a near-unique key and so cannot skew.
+replay, a byte-identical copy), so results are de-duplicated on that position before decoding.
+Decoding is narrow; the single shuffle is the de-duplication, which hashes on near-unique rows
+and so cannot skew.
 """
 
 from __future__ import annotations
@@ -61,6 +62,10 @@ def decode_json_messages(
     The payload is parsed once, and each field's JSON type is read once into its own column, so
     the generated code stays small.
     """
+    if dedupe:
+        # Replays repeat the whole row, so distinct rows are distinct positions; grouping on
+        # every column is a plain hash aggregate, and copies are never parsed.
+        messages = messages.select(*keep, "topic", "value").distinct()
     value = F.col("value")
     obj = J.parse_object(J.payload_text(value))
     parsed = messages.select(
@@ -89,9 +94,11 @@ def decode_json_messages(
             "reason",
             F.when(F.col("reason").isNull() & ~domain_check, F.lit("domain")).otherwise(F.col("reason")),
         )
-    if dedupe:
-        out = out.dropDuplicates(POSITION)
-    return out.drop("topic")
+    # The one-element array is a barrier: filters on ``reason`` or on decoded fields stay above
+    # it, so the parse runs once per message, after de-duplication, instead of being pushed
+    # into the scan and repeated inside the filter condition.
+    out = out.drop("topic")
+    return out.select(F.inline(F.array(F.struct(*[F.col(c) for c in out.columns]))))
 
 
 def _all(conds: list[Column]) -> Column:

@@ -17,7 +17,7 @@ from signalyard.operators.ranking import global_rank
 from signalyard.operators.sampling import bernoulli_sample
 from signalyard.session import new_work_dir
 from signalyard.sources.sinks import write_table, write_tuple_lines
-from signalyard.sources.tables import DOC_LINES, POST_LINES, read_table
+from signalyard.sources.tables import DOC_LINES, POST_LINES, read_table, spread
 
 TOPIC = "scala"
 TOP_K = 100
@@ -29,7 +29,7 @@ MATCH_SUBSTRINGS = ["a", "b"]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, POST_LINES).select("line_no", "line")
+    return spread(read_table(spark, data_dir, POST_LINES).select("line_no", "line"), ["line_no"])
 
 
 def _posts(spark: SparkSession, data_dir: str, with_text: bool = False) -> DataFrame:

@@ -27,10 +27,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when its scan has fewer partitions than the cluster has cores.
+
+    Parsing is per-row CPU work; a few large input files would otherwise parse on a few cores.
+    The keys are the ones the jobs later group or de-duplicate by, so that later step reuses this
+    partitioning instead of shuffling again.  Inputs that already split widely are left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a topic archive with the columns of Spark's Kafka source.
+    """Read a topic archive with the columns of Spark's Kafka source, spread by position.
 
     ``timestamp`` is normalised to a zoned ``timestamp`` so it can drive windows and watermarks.
     """
-    df = read_table(spark, data_dir, name)
+    df = spread(read_table(spark, data_dir, name), ["partition", "offset"])
     return df.withColumn("timestamp", F.col("timestamp").cast("timestamp"))
