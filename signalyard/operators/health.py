@@ -77,10 +77,23 @@ def level_name(code_col: str = "health"):
     return expr
 
 
+def level_code(name_col: str):
+    """Level name -> health code; other names give null."""
+    expr = F.lit(None).cast("int")
+    for code, name in HEALTH_LEVELS.items():
+        expr = F.when(F.col(name_col) == name, F.lit(code)).otherwise(expr)
+    return expr
+
+
+def at_least(events: DataFrame, level: int = CRITICAL) -> DataFrame:
+    """Events whose health is ``level`` or worse (the filter ahead of the alert shuffle)."""
+    return events.where(F.col("health") >= level)
+
+
 def critical_window_counts(events: DataFrame, time_col: str = "timestamp", length: str = "5 seconds") -> DataFrame:
     """``window_end, source, n``: critical events per source and tumbling window."""
     return (
-        events.where(F.col("health") == CRITICAL)
+        at_least(events, CRITICAL)
         .groupBy(F.window(time_col, length).alias("w"), "source")
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("w.end").alias("window_end"), "source", "n")

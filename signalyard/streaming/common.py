@@ -52,6 +52,18 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets
     return reader.load()
 
 
+def kafka_starting_offsets(resume: DataFrame, topic: str) -> str:
+    """Kafka's ``startingOffsets`` JSON from a resume table (``partition, next_offset``).
+
+    The resume table has one row per topic partition, so collecting it is bounded by the
+    topic's partition count.
+    """
+    import json
+
+    offsets = {str(r["partition"]): int(r["next_offset"]) for r in resume.collect()}
+    return json.dumps({topic: offsets})
+
+
 def _file_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
