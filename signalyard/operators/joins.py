@@ -7,6 +7,7 @@ partitions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +17,11 @@ DEFAULT_BROADCAST_ROWS = 200_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The side is cached so the size check and the join read it once.
+    A small side stays cached, so the size check and the broadcast compute it once; a large side
+    is released again and joined as it is.
     """
-    cached = df.cache()
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     if cached.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(cached)
-    return cached
+    cached.unpersist()
+    return df

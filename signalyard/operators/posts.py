@@ -94,6 +94,17 @@ def parse_post_lines(lines: DataFrame, marker: str = "row", with_text: bool = Tr
     )
 
 
+def topic_question_candidates(lines: DataFrame, topic: str) -> DataFrame:
+    """Lines that can hold a question tagged ``topic``: the full validation then runs on these only.
+
+    Only the ``PostTypeId`` and ``Tags`` attributes are read here, with the same decoding the
+    parse uses, so no line that the parse would accept as a topic question is dropped.
+    """
+    line = F.col("line")
+    post_type = _int_or_null(attr(line, "PostTypeId"), "int")
+    return lines.where((post_type == QUESTION) & F.array_contains(split_tags(attr(line, "Tags")), topic))
+
+
 def valid_posts(parsed: DataFrame) -> DataFrame:
     """The typed posts table: one row per valid line."""
     return parsed.where(F.col("reason").isNull()).select(*POST_COLUMNS)

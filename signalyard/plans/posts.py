@@ -37,6 +37,12 @@ def _posts(spark: SparkSession, data_dir: str, with_text: bool = False) -> DataF
     return P.valid_posts(parsed)
 
 
+def _topic_posts(lines: DataFrame) -> DataFrame:
+    """Valid posts among the lines that can be questions of the topic (the rest are skipped unparsed)."""
+    candidates = P.topic_question_candidates(lines.where(F.col("line").contains(ROW_MARKER)), TOPIC)
+    return P.valid_posts(P.parse_post_lines(candidates, ROW_MARKER, with_text=False))
+
+
 def run_post_ingest(lines: DataFrame, out_dir: str, marker: str = ROW_MARKER) -> tuple[str, str]:
     """Parse a dump once, write the posts table and the quarantine; return both paths."""
     parsed = P.parse_post_lines(lines, marker).persist(StorageLevel.MEMORY_AND_DISK)
@@ -96,12 +102,12 @@ def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cotag_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The k tags seen most often beside the topic tag."""
-    return P.cotag_top_k(_posts(spark, data_dir), TOPIC, TOP_K)
+    return P.cotag_top_k(_topic_posts(_lines(spark, data_dir)), TOPIC, TOP_K)
 
 
 def monthly_cotag_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's k most frequent co-tags of the topic."""
-    return P.monthly_cotag_top_k(_posts(spark, data_dir), TOPIC, MONTHLY_TOP_K)
+    return P.monthly_cotag_top_k(_topic_posts(_lines(spark, data_dir)), TOPIC, MONTHLY_TOP_K)
 
 
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +140,7 @@ def line_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sampled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = P.parse_post_lines(_sampled_lines(spark, data_dir), ROW_MARKER, with_text=False)
-    return P.valid_posts(parsed)
+    return _topic_posts(_sampled_lines(spark, data_dir))
 
 
 def sampled_cotag_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
