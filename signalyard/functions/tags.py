@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The post dump's date layout: zoneless, millisecond precision.
+# The post dump's date layout: zoneless, millisecond precision (read as UTC).
 POST_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 _POST_DATE_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}$"
 
@@ -21,12 +21,17 @@ def split_tags(tags: Column) -> Column:
 
 
 def parse_post_date(text: Column) -> Column:
-    """Strictly parse ``yyyy-MM-ddTHH:mm:ss.SSS`` as UTC; null when the text is not a real time."""
-    return F.when(text.rlike(_POST_DATE_SHAPE), F.try_to_timestamp(text, F.lit(POST_DATE_FORMAT)))
+    """Strictly parse ``yyyy-MM-ddTHH:mm:ss.SSS`` as UTC; null when the text is not a real time.
+
+    A ``Z`` is appended and parsed as the zone, so the result does not depend on the session's
+    time zone; the calendar check is strict (no month 13, no Feb 30).
+    """
+    utc = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(POST_DATE_FORMAT + "X"))
+    return F.when(text.rlike(_POST_DATE_SHAPE), utc)
 
 
 def month_key(ts: Column) -> Column:
-    """``yyyy-MM`` of a timestamp, in the session zone (UTC)."""
+    """``yyyy-MM`` of a timestamp in the session zone, which the table readers set to UTC."""
     return F.date_format(ts, "yyyy-MM")
 
 

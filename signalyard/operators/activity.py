@@ -47,7 +47,8 @@ ACTIVITY_FIELDS = [
 ]
 
 UNKNOWN_LANGUAGE = "(Unknown)"
-EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
+_EVENT_TIME_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 
 
 def decode_activity(messages: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -64,8 +65,12 @@ def rejects(decoded: DataFrame) -> DataFrame:
 
 
 def event_time(created_at: Column) -> Column:
-    """``created_at`` (``yyyy-MM-ddTHH:mm:ssZ``) as a UTC timestamp; null when it does not parse."""
-    return F.try_to_timestamp(created_at, F.lit(EVENT_TIME_FORMAT))
+    """``created_at`` (``yyyy-MM-ddTHH:mm:ssZ``) as a UTC timestamp; null when it does not parse.
+
+    Only the ``Z`` form is accepted, and it is parsed as a zone, so the session's time zone does
+    not matter.
+    """
+    return F.when(created_at.rlike(_EVENT_TIME_SHAPE), F.try_to_timestamp(created_at, F.lit(EVENT_TIME_FORMAT)))
 
 
 def repo_url(repo_name: Column, prefix: str) -> Column:

@@ -23,7 +23,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one named table of a data folder."""
+    """Read one named table of a data folder.
+
+    The jobs state all times in UTC (month keys, timestamps shown), so the session time zone is
+    set to UTC here.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(data_dir, name))
 
 
