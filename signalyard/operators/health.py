@@ -152,3 +152,26 @@ def duplicate_deliveries(events: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+
+
+def alert_episodes(alerts: DataFrame, window_ms: int = 5000) -> DataFrame:
+    """Merge a source's alerts in back-to-back windows into episodes.
+
+    ``source, first_ts, last_ts, windows, events``: an episode is a maximal run of alert windows
+    whose ends are ``window_ms`` apart.  Alerts are few (one row per alerting source and
+    window), so the per-source window over them is small.
+    """
+    from pyspark.sql import Window
+
+    by_time = Window.partitionBy("source").orderBy("ts")
+    ms = F.unix_millis("ts")
+    starts = F.coalesce((ms - F.lag(ms).over(by_time)) != window_ms, F.lit(True)).cast("int")
+    numbered = alerts.withColumn("new", starts).withColumn(
+        "episode", F.sum("new").over(by_time.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return numbered.groupBy("source", "episode").agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("windows"),
+        F.sum("event_count").alias("events"),
+    ).drop("episode")

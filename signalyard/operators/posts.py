@@ -252,3 +252,38 @@ def topic_monthly_share(posts: DataFrame, topic: str) -> DataFrame:
         )
         .withColumn("share", F.col("topic_questions") / F.col("questions"))
     )
+
+
+def cotag_lift(posts: DataFrame, topic: str) -> DataFrame:
+    """``tag, both, tag_questions, topic_questions, questions, lift`` for tags seen with ``topic``.
+
+    ``both`` counts questions carrying the tag and the topic (once per question); ``lift`` is
+    ``(both / topic_questions) / (tag_questions / questions)``: how much more often the tag
+    appears on the topic's questions than on questions overall.  All inputs are aggregates, so
+    the joins are between per-tag rows, never between posts.
+    """
+    qs = questions(posts).select(F.array_distinct("tags").alias("tags"))
+    totals = qs.agg(
+        F.count(F.lit(1)).alias("questions"),
+        F.count_if(F.array_contains("tags", topic)).alias("topic_questions"),
+    )
+    per_tag = qs.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("tag_questions"))
+    both = (
+        qs.where(F.array_contains("tags", topic))
+        .select(F.explode(F.array_remove("tags", topic)).alias("tag"))
+        .groupBy("tag")
+        .agg(F.count(F.lit(1)).alias("both"))
+    )
+    # ``totals`` is a single row.
+    return (
+        both.join(per_tag, "tag")
+        .crossJoin(F.broadcast(totals))
+        .select(
+            "tag",
+            "both",
+            "tag_questions",
+            "topic_questions",
+            "questions",
+            ((F.col("both") / F.col("topic_questions")) / (F.col("tag_questions") / F.col("questions"))).alias("lift"),
+        )
+    )

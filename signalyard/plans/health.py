@@ -69,6 +69,11 @@ def event_time_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _alerts(spark, data_dir, "ts")
 
 
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of a source: back-to-back alert windows merged into one episode."""
+    return H.alert_episodes(_alerts(spark, data_dir, "timestamp"))
+
+
 def alert_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts as JSON messages keyed by source."""
     return H.alert_messages(_alerts(spark, data_dir, "timestamp"), ALERT_TOPIC)

@@ -130,6 +130,11 @@ def topic_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.topic_monthly_share(_posts(spark, data_dir), TOPIC)
 
 
+def cotag_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often each tag sits on the topic's questions than on questions overall."""
+    return P.cotag_lift(_posts(spark, data_dir), TOPIC)
+
+
 def _sampled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return bernoulli_sample(_lines(spark, data_dir), "line_no", SAMPLE_FRACTION, SAMPLE_SEED)
 

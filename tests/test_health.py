@@ -154,3 +154,10 @@ def test_health_reasons(spark, value, reason):
     df = spark.createDataFrame([("t", 0, 0, datetime(2026, 5, 4), value)], "topic string, partition int, offset bigint, timestamp timestamp, v string")
     msgs = df.withColumn("value", F.col("v").cast("binary")).drop("v")
     assert H.decode_health(msgs).first().reason == reason
+
+
+def test_alert_episodes(spark):
+    rows = [(datetime(2026, 5, 4, 0, 0, s), "r", 10 + s) for s in (5, 10, 15, 30)] + [(datetime(2026, 5, 4, 0, 0, 10), "q", 12)]
+    alerts = spark.createDataFrame(rows, "ts timestamp, source string, event_count bigint")
+    got = sorted((r.source, r.first_ts.second, r.last_ts.second, r.windows, r.events) for r in H.alert_episodes(alerts).collect())
+    assert got == [("q", 10, 10, 1, 12), ("r", 5, 15, 3, 60), ("r", 30, 30, 1, 40)]

@@ -163,3 +163,20 @@ def test_odd_lines_get_reasons(spark):
     }
     title = P.valid_posts(parsed).first().title
     assert title == "a & b \U0001F600 A"
+
+
+def test_cotag_lift(spark, data_dir):
+    posts, _ = _parsed(data_dir)
+    qs = [set(p["tags"]) for p in B.questions(posts)]
+    total = len(qs)
+    topic_n = sum(Q.TOPIC in t for t in qs)
+    got = {r.tag: (r.both, r.tag_questions, r.lift) for r in Q.cotag_lift(spark, data_dir).collect()}
+    expected = {}
+    for tag in {t for q in qs if Q.TOPIC in q for t in q if t != Q.TOPIC}:
+        both = sum(Q.TOPIC in q and tag in q for q in qs)
+        tag_n = sum(tag in q for q in qs)
+        expected[tag] = (both, tag_n, (both / topic_n) / (tag_n / total))
+    assert set(got) == set(expected)
+    for tag, (both, tag_n, lift) in expected.items():
+        assert got[tag][:2] == (both, tag_n)
+        assert abs(got[tag][2] - lift) < 1e-9
