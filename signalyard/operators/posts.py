@@ -264,6 +264,7 @@ def cotag_lift(posts: DataFrame, topic: str) -> DataFrame:
     """
     qs = questions(posts).select(F.array_distinct("tags").alias("tags"))
     totals = qs.agg(
+        F.lit(0).alias("__one"),
         F.count(F.lit(1)).alias("questions"),
         F.count_if(F.array_contains("tags", topic)).alias("topic_questions"),
     )
@@ -274,10 +275,11 @@ def cotag_lift(posts: DataFrame, topic: str) -> DataFrame:
         .groupBy("tag")
         .agg(F.count(F.lit(1)).alias("both"))
     )
-    # ``totals`` is a single row.
+    # ``totals`` is a single row, attached by an equi-join on a constant key.
     return (
         both.join(per_tag, "tag")
-        .crossJoin(F.broadcast(totals))
+        .withColumn("__one", F.lit(0))
+        .join(F.broadcast(totals), "__one")
         .select(
             "tag",
             "both",
