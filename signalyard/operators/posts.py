@@ -263,11 +263,8 @@ def cotag_lift(posts: DataFrame, topic: str) -> DataFrame:
     the joins are between per-tag rows, never between posts.
     """
     qs = questions(posts).select(F.array_distinct("tags").alias("tags"))
-    totals = qs.agg(
-        F.lit(0).alias("__one"),
-        F.count(F.lit(1)).alias("questions"),
-        F.count_if(F.array_contains("tags", topic)).alias("topic_questions"),
-    )
+    questions_n = qs.select(F.count(F.lit(1))).scalar()
+    topic_n = qs.select(F.count_if(F.array_contains("tags", topic))).scalar()
     per_tag = qs.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("tag_questions"))
     both = (
         qs.where(F.array_contains("tags", topic))
@@ -275,17 +272,17 @@ def cotag_lift(posts: DataFrame, topic: str) -> DataFrame:
         .groupBy("tag")
         .agg(F.count(F.lit(1)).alias("both"))
     )
-    # ``totals`` is a single row, attached by an equi-join on a constant key.
+    # The two totals are scalar subqueries: computed once and substituted as values, no join.
     return (
         both.join(per_tag, "tag")
-        .withColumn("__one", F.lit(0))
-        .join(F.broadcast(totals), "__one")
         .select(
             "tag",
             "both",
             "tag_questions",
-            "topic_questions",
-            "questions",
-            ((F.col("both") / F.col("topic_questions")) / (F.col("tag_questions") / F.col("questions"))).alias("lift"),
+            topic_n.alias("topic_questions"),
+            questions_n.alias("questions"),
+        )
+        .withColumn(
+            "lift", (F.col("both") / F.col("topic_questions")) / (F.col("tag_questions") / F.col("questions"))
         )
     )
