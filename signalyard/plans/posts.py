@@ -29,17 +29,22 @@ MATCH_SUBSTRINGS = ["a", "b"]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, POST_LINES).select("line_no", "line"), ["line_no"])
+    return read_table(spark, data_dir, POST_LINES).select("line_no", "line")
+
+
+def _candidates(lines: DataFrame) -> DataFrame:
+    """Lines with the row marker (a filter the scan applies), spread over the cores for parsing."""
+    return spread(lines.where(F.col("line").contains(ROW_MARKER)), ["line_no"])
 
 
 def _posts(spark: SparkSession, data_dir: str, with_text: bool = False) -> DataFrame:
-    parsed = P.parse_post_lines(_lines(spark, data_dir), ROW_MARKER, with_text=with_text)
+    parsed = P.parse_post_lines(_candidates(_lines(spark, data_dir)), ROW_MARKER, with_text=with_text)
     return P.valid_posts(parsed)
 
 
 def _topic_posts(lines: DataFrame) -> DataFrame:
     """Valid posts among the lines that can be questions of the topic (the rest are skipped unparsed)."""
-    candidates = P.topic_question_candidates(lines.where(F.col("line").contains(ROW_MARKER)), TOPIC)
+    candidates = P.topic_question_candidates(_candidates(lines), TOPIC)
     return P.valid_posts(P.parse_post_lines(candidates, ROW_MARKER, with_text=False))
 
 
@@ -57,13 +62,13 @@ def run_post_ingest(lines: DataFrame, out_dir: str, marker: str = ROW_MARKER) ->
 
 def post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed posts table, written with its quarantine and read back."""
-    posts_path, _ = run_post_ingest(_lines(spark, data_dir), new_work_dir(spark, "post_ingest"))
+    posts_path, _ = run_post_ingest(_candidates(_lines(spark, data_dir)), new_work_dir(spark, "post_ingest"))
     return spark.read.parquet(posts_path)
 
 
 def post_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate dump lines that are not valid posts, with the first failing check."""
-    return P.rejected_lines(P.parse_post_lines(_lines(spark, data_dir), ROW_MARKER, with_text=False))
+    return P.rejected_lines(P.parse_post_lines(_candidates(_lines(spark, data_dir)), ROW_MARKER, with_text=False))
 
 
 def line_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +102,7 @@ def run_topic_report(lines: DataFrame, out_dir: str, topic: str = TOPIC) -> Data
 
 def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question count, co-tag ranking and monthly timeline of the topic, with reports written."""
-    return run_topic_report(_lines(spark, data_dir), new_work_dir(spark, "topic_report"))
+    return run_topic_report(_candidates(_lines(spark, data_dir)), new_work_dir(spark, "topic_report"))
 
 
 def cotag_top_k(spark: SparkSession, data_dir: str) -> DataFrame:

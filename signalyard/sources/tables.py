@@ -32,17 +32,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+def spread(df: DataFrame, keys: list[str], barrier: bool = True) -> DataFrame:
     """Hash-partition ``df`` on ``keys`` when its scan has fewer partitions than the cluster has cores.
 
     Parsing is per-row CPU work; a few large input files would otherwise parse on a few cores.
-    The keys are the ones the jobs later group or de-duplicate by, so that later step reuses this
-    partitioning instead of shuffling again.  Inputs that already split widely are left alone.
+    Inputs that already split widely are left alone.  With ``barrier`` a one-element array ends
+    the spread, so later (regular-expression) filters stay on this side of the exchange and run
+    on every core instead of being pushed back into the scan; without it, a later grouping on
+    ``keys`` reuses this partitioning instead of shuffling again.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *keys)
+    spread_out = df.repartition(target, *keys)
+    if not barrier:
+        return spread_out
+    return spread_out.select(F.inline(F.array(F.struct(*[F.col(c) for c in spread_out.columns]))))
 
 
 def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,5 +55,6 @@ def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     ``timestamp`` is normalised to a zoned ``timestamp`` so it can drive windows and watermarks.
     """
-    df = spread(read_table(spark, data_dir, name), ["partition", "offset"])
+    # Decoding ends in its own barrier, so the de-duplication can reuse this partitioning.
+    df = spread(read_table(spark, data_dir, name), ["partition", "offset"], barrier=False)
     return df.withColumn("timestamp", F.col("timestamp").cast("timestamp"))

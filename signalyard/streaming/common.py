@@ -11,8 +11,6 @@ checkpoint keeps counting upwards and never collides with versions of earlier ru
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -118,7 +116,3 @@ def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
