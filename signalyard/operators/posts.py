@@ -262,19 +262,28 @@ def cotag_lift(posts: DataFrame, topic: str) -> DataFrame:
     appears on the topic's questions than on questions overall.  All inputs are aggregates, so
     the joins are between per-tag rows, never between posts.
     """
-    qs = questions(posts).select(F.array_distinct("tags").alias("tags"))
-    questions_n = qs.select(F.count(F.lit(1))).scalar()
-    topic_n = qs.select(F.count_if(F.array_contains("tags", topic))).scalar()
-    per_tag = qs.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("tag_questions"))
-    both = (
-        qs.where(F.array_contains("tags", topic))
-        .select(F.explode(F.array_remove("tags", topic)).alias("tag"))
+    qs = questions(posts).select(
+        F.array_distinct("tags").alias("tags"), F.array_contains("tags", topic).alias("has_topic")
+    )
+    # One pass: each question adds a row per distinct tag plus one null-tag row, so the null
+    # group carries the totals (all questions, topic questions) next to the per-tag counts.
+    per_tag = (
+        qs.select(F.explode(F.concat("tags", F.array(F.lit(None).cast("string")))).alias("tag"), "has_topic")
         .groupBy("tag")
-        .agg(F.count(F.lit(1)).alias("both"))
+        .agg(F.count(F.lit(1)).alias("tag_questions"), F.count_if("has_topic").alias("both"))
     )
-    # The two totals are scalar subqueries: computed once and substituted as values, no join.
+    # The totals are scalar subqueries reading the null-tag row of the same aggregate (no filter,
+    # so the aggregate's exchange is shared); they are substituted as values, with no join.
+    null_row = F.col("tag").isNull()
+    totals = per_tag.select(
+        F.struct(
+            F.max(F.when(null_row, F.col("tag_questions"))).alias("questions"),
+            F.max(F.when(null_row, F.col("both"))).alias("topic_questions"),
+        )
+    ).scalar()
+    questions_n, topic_n = totals.getField("questions"), totals.getField("topic_questions")
     return (
-        both.join(per_tag, "tag")
+        per_tag.where(F.col("tag").isNotNull() & (F.col("tag") != topic) & (F.col("both") > 0))
         .select(
             "tag",
             "both",
