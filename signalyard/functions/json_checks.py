@@ -34,6 +34,15 @@ def payload_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def ends_as(text: Column, closing: str) -> Column:
+    """True when the text ends with ``closing`` (``}`` or ``]``) before trailing white space.
+
+    ``try_parse_json`` stops after the first complete value, so this is how trailing text after
+    the value is rejected.
+    """
+    return text.rlike("\\" + closing + _JSON_WS + "$")
+
+
 def parse_object(text: Column) -> Column:
     """A VARIANT when ``text`` is exactly one JSON object (surrounding white space allowed), else null.
 

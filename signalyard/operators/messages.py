@@ -67,10 +67,18 @@ def decode_json_messages(
         # every column is a plain hash aggregate, and copies are never parsed.
         messages = messages.select(*keep, "topic", "value").distinct()
     value = F.col("value")
-    obj = J.parse_object(J.payload_text(value))
-    parsed = messages.select(
-        *keep, "topic", obj.alias("__obj"), (value.isNull() | (F.length(value) == 0)).alias("__empty")
+    text = J.payload_text(value)
+    # The text is parsed once into its own column; the object check reads that column twice, so
+    # the optimizer keeps it as a separate projection instead of inlining the parse twice.
+    raw = messages.select(
+        *keep,
+        "topic",
+        F.try_parse_json(text).alias("__raw"),
+        F.coalesce(J.ends_as(text, "}"), F.lit(False)).alias("__tail"),
+        (value.isNull() | (F.length(value) == 0)).alias("__empty"),
     )
+    is_object = F.col("__tail") & F.coalesce(F.schema_of_variant("__raw").startswith("OBJECT"), F.lit(False))
+    parsed = raw.select(*keep, "topic", F.when(is_object, F.col("__raw")).alias("__obj"), "__empty")
     o = F.col("__obj")
     typed_cols = [J.schema_at(o, f"$.{f.json_name}").alias(f"__s{i}") for i, f in enumerate(fields)]
     staged = parsed.select("*", *typed_cols)

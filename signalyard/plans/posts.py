@@ -53,8 +53,8 @@ def run_post_ingest(lines: DataFrame, out_dir: str, marker: str = ROW_MARKER) ->
     parsed = P.parse_post_lines(lines, marker).persist(StorageLevel.MEMORY_AND_DISK)
     posts_path, rejects_path = f"{out_dir}/posts", f"{out_dir}/rejects"
     try:
-        write_table(P.valid_posts(parsed), posts_path, mode="overwrite")
-        write_table(P.rejected_lines(parsed), rejects_path, mode="overwrite")
+        write_table(P.valid_posts(parsed), posts_path, mode="errorifexists")
+        write_table(P.rejected_lines(parsed), rejects_path, mode="errorifexists")
     finally:
         parsed.unpersist()
     return posts_path, rejects_path
@@ -86,9 +86,9 @@ def run_topic_report(lines: DataFrame, out_dir: str, topic: str = TOPIC) -> Data
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        write_table(P.rejected_lines(parsed), f"{out_dir}/rejects", mode="overwrite")
+        write_table(P.rejected_lines(parsed), f"{out_dir}/rejects", mode="errorifexists")
         report = P.topic_report(P.valid_posts(parsed), topic)
-        write_table(report, f"{out_dir}/report", mode="overwrite")
+        write_table(report, f"{out_dir}/report", mode="errorifexists")
     finally:
         parsed.unpersist()
     spark = lines.sparkSession

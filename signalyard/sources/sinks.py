@@ -10,12 +10,13 @@ def write_tuple_lines(df: DataFrame, first: Column, second: Column, order: list[
     """Write ``(first,second)`` text lines in ``order``.
 
     The sort is range-partitioned, so part files read in name order give the global order
-    without funnelling the report through one task.
+    without funnelling the report through one task.  An existing ``path`` is an error; nothing
+    is replaced.
     """
     lines = df.orderBy(*order).select(
         F.format_string("(%s,%s)", first.cast("string"), second.cast("string")).alias("value")
     )
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode("errorifexists").text(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "append") -> None:

@@ -3,10 +3,12 @@
 Topic archives are folders of Parquet files with the columns of Spark's Kafka source; a live
 deployment reads the same columns with ``readStream.format("kafka")`` (see :func:`kafka_stream`).
 
-Micro-batch output is written under ``version=<n>`` folders with dynamic partition overwrite, so a
-replayed batch replaces its own earlier attempt instead of adding to it.  ``n`` is the batch id
-plus a per-checkpoint base, recorded next to the checkpoint, so a job started over on a fresh
-checkpoint keeps counting upwards and never collides with versions of earlier runs.
+Micro-batch output is appended under ``version=<n>`` folders.  Spark's job commit makes a
+version's files appear only when the write completes, so a replayed batch whose version already
+exists was finished by an earlier attempt and is skipped: replays neither add rows nor remove
+any.  ``n`` is the batch id plus a per-checkpoint base, recorded next to the checkpoint, so a job
+started over on a fresh checkpoint keeps counting upwards and never collides with versions of
+earlier runs.
 """
 
 from __future__ import annotations
@@ -87,16 +89,17 @@ def version_base(spark: SparkSession, checkpoint: str, outputs: list[str]) -> in
         if row[0] is not None:
             top = max(top, int(row[0]))
     base = top + 1
-    spark.createDataFrame([(str(base),)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+    spark.createDataFrame([(str(base),)], "value string").coalesce(1).write.mode("ignore").text(marker)
     return base
 
 
 def write_version(df: DataFrame, path: str, version: int, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as the rows of ``version``, replacing an earlier attempt of the same version."""
+    """Append ``df`` as the rows of ``version``; skip it when an earlier attempt already wrote it."""
+    if _file_exists(df.sparkSession, f"{path.rstrip('/')}/{VERSION}={version}"):
+        return
     (
         df.withColumn(VERSION, F.lit(version).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy(VERSION, *(partition_by or []))
         .parquet(path)
     )

@@ -95,3 +95,33 @@ def test_language_trends_in_two_runs(spark, sf01, tmp_path):
     got = run_language_trends(spark, topic_archive_stream(spark, inbox, schema), repos, paths, QA.REPO_PREFIX)
     expected = QA.language_window(spark, sf01).select(F.unix_millis("window_end").alias("date"), "language", F.col("n").alias("count"))
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_replayed_page_batch_changes_nothing(spark, sf01, tmp_path):
+    from signalyard.streaming.page_ingest import process_pages, published_events
+
+    paths = FeedPaths(str(tmp_path / "job"))
+    batch = spark.read.parquet(f"{sf01}/feed_pages.parquet")
+    process_pages(spark, batch, 3, paths, "activity-events", 4)
+    first = Counter(_norm(r) for r in published_events(spark, paths).collect())
+    topic_rows = spark.read.parquet(paths.topic).count()
+    process_pages(spark, batch, 3, paths, "activity-events", 4)
+    assert Counter(_norm(r) for r in published_events(spark, paths).collect()) == first
+    assert spark.read.parquet(paths.topic).count() == topic_rows
+    # A later batch holding the same pages publishes nothing new.
+    process_pages(spark, batch, 4, paths, "activity-events", 4)
+    assert Counter(_norm(r) for r in published_events(spark, paths).collect()) == first
+
+
+def test_store_merge_is_idempotent(spark, sf01, tmp_path):
+    from signalyard.operators import health as H
+    from signalyard.sources.stores import insert_absent, read_folder
+    from signalyard.streaming.health_ingest import STORE_SCHEMA
+
+    events = H.stored_events(H.decode_health(spark.read.parquet(f"{sf01}/health_messages.parquet")))
+    prior = QH._store(spark, sf01)
+    path = str(tmp_path / "store")
+    insert_absent(events, prior, path)
+    once = sorted(tuple(r) for r in read_folder(spark, path, STORE_SCHEMA).collect())
+    insert_absent(events, prior.unionByName(read_folder(spark, path, STORE_SCHEMA).select(*H.STORED_COLUMNS)), path)
+    assert sorted(tuple(r) for r in read_folder(spark, path, STORE_SCHEMA).collect()) == once
