@@ -151,6 +151,14 @@ def language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = read_table(spark, data_dir, ACTIVITY_MESSAGES).schema
     stream = topic_archive_stream(spark, data_dir, schema, glob=f"{ACTIVITY_MESSAGES}.parquet")
     paths = TrendPaths(new_work_dir(spark, "language_trends"))
+    # State is spread over the cluster's cores: its size follows the windows kept, not the input.
     return run_language_trends(
-        spark, stream, _repos(spark, data_dir), paths, REPO_PREFIX, length_s=LANGUAGE_WINDOW_S, slide_s=SLIDE_S
+        spark,
+        stream,
+        _repos(spark, data_dir),
+        paths,
+        REPO_PREFIX,
+        length_s=LANGUAGE_WINDOW_S,
+        slide_s=SLIDE_S,
+        state_partitions=spark.sparkContext.defaultParallelism,
     )

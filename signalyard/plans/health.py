@@ -143,4 +143,7 @@ def exactly_once_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = topic_archive_stream(spark, data_dir, schema, glob=f"{HEALTH_MESSAGES}.parquet")
     partitions = _messages(spark, data_dir).select("partition").distinct()
     paths = IngestPaths(new_work_dir(spark, "health_ingest"))
-    return run_ingest(spark, stream, partitions, paths, prior=_store(spark, data_dir))
+    return run_ingest(
+        spark, stream, partitions, paths, prior=_store(spark, data_dir),
+        state_partitions=spark.sparkContext.defaultParallelism,
+    )

@@ -114,6 +114,24 @@ def read_versions_before(spark: SparkSession, path: str, version: int, schema: s
     return df.where(F.col(VERSION) < version)
 
 
+def start_with_partitions(spark: SparkSession, writer, state_partitions: int | None):
+    """Start a streaming writer with ``state_partitions`` shuffle partitions for its state.
+
+    A streaming query fixes its state partitioning when it first starts (it is then kept in the
+    checkpoint), and adaptive execution does not resize it; the session setting is applied only
+    for the start and restored afterwards.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query to finish and surface its error, if any."""
     query.awaitTermination()
