@@ -12,13 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Field kinds a decoder can require.
 INTEGER = "integer"
 STRING = "string"
-JSON_NULL = "null"
-OBJECT = "object"
-ARRAY = "array"
-NUMBER = "number"
-BOOLEAN = "boolean"
 
 _JSON_WS = "[ \\t\\r\\n]*"
 
@@ -43,32 +39,6 @@ def ends_as(text: Column, closing: str) -> Column:
     return text.rlike("\\" + closing + _JSON_WS + "$")
 
 
-def parse_object(text: Column) -> Column:
-    """A VARIANT when ``text`` is exactly one JSON object (surrounding white space allowed), else null.
-
-    ``try_parse_json`` stops after the first complete value, so trailing text is rejected here
-    by requiring the text to end with the object's closing brace.
-    """
-    parsed = F.try_parse_json(text)
-    ends_as_object = text.rlike("\\}" + _JSON_WS + "$")
-    return F.when(
-        ends_as_object & F.schema_of_variant(parsed).startswith("OBJECT"), parsed
-    )
-
-
-def kind_of(variant: Column) -> Column:
-    """JSON type of a VARIANT value; null when the value itself is absent."""
-    schema = F.schema_of_variant(variant)
-    return (
-        F.when(schema.isNull(), F.lit(None).cast("string"))
-        .when(schema == "VOID", F.lit(JSON_NULL))
-        .when(schema == "BIGINT", F.lit(INTEGER))
-        .when(schema == "STRING", F.lit(STRING))
-        .when(schema == "BOOLEAN", F.lit(BOOLEAN))
-        .when(schema.startswith("OBJECT"), F.lit(OBJECT))
-        .when(schema.startswith("ARRAY"), F.lit(ARRAY))
-        .otherwise(F.lit(NUMBER))
-    )
 
 
 def schema_at(obj: Column, path: str) -> Column:
@@ -77,20 +47,6 @@ def schema_at(obj: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(obj, path, "variant"))
 
 
-def field(obj: Column, path: str) -> Column:
-    """The VARIANT at ``path`` (``$.a.b``); null when absent."""
-    return F.try_variant_get(obj, path, "variant")
-
-
-def field_kind(obj: Column, path: str) -> Column:
-    """JSON type at ``path``: null (absent), 'null', 'integer', 'string', 'number', ..."""
-    return kind_of(field(obj, path))
-
-
-def is_present(kind: Column) -> Column:
-    """Present and not JSON null."""
-    return kind.isNotNull() & (kind != JSON_NULL)
-
 
 def string_array_ok(obj: Column, path: str) -> Column:
     """True when ``path`` is an array whose every element is a JSON string."""
@@ -109,7 +65,3 @@ def get_long(obj: Column, path: str) -> Column:
 
 def get_string(obj: Column, path: str) -> Column:
     return F.try_variant_get(obj, path, "string")
-
-
-def get_int(obj: Column, path: str) -> Column:
-    return F.try_variant_get(obj, path, "int")

@@ -161,3 +161,19 @@ def test_alert_episodes(spark):
     alerts = spark.createDataFrame(rows, "ts timestamp, source string, event_count bigint")
     got = sorted((r.source, r.first_ts.second, r.last_ts.second, r.windows, r.events) for r in H.alert_episodes(alerts).collect())
     assert got == [("q", 10, 10, 1, 12), ("r", 5, 15, 3, 60), ("r", 30, 30, 1, 40)]
+
+
+def test_level_names_and_codes(spark):
+    df = spark.createDataFrame([(0, "nominal"), (1, "warning"), (2, "critical"), (7, "unknown")], "health int, name string")
+    rows = df.select(H.level_name("health").alias("n"), H.level_code("name").alias("c")).collect()
+    assert [(r.n, r.c) for r in rows] == [("nominal", 0), ("warning", 1), ("critical", 2), (None, None)]
+
+
+def test_kafka_starting_offsets_from_resume(spark, sf01):
+    import json
+
+    from signalyard.streaming.common import kafka_starting_offsets
+
+    text = kafka_starting_offsets(Q.resume_offsets(spark, sf01), "device-health")
+    offsets = json.loads(text)["device-health"]
+    assert {int(p): o for p, o in offsets.items()} == {r.partition: r.next_offset for r in Q.resume_offsets(spark, sf01).collect()}

@@ -180,3 +180,12 @@ def test_cotag_lift(spark, data_dir):
     for tag, (both, tag_n, lift) in expected.items():
         assert got[tag][:2] == (both, tag_n)
         assert abs(got[tag][2] - lift) < 1e-9
+
+
+def test_read_lines_keeps_every_line(spark, tmp_path):
+    from signalyard.sources.text_files import read_lines
+
+    (tmp_path / "a.txt").write_text("x  y\n\n\tz \n")
+    rows = read_lines(spark, str(tmp_path)).collect()
+    assert [r.line for r in rows] == ["x  y", "", "\tz "]
+    assert all(r.path.endswith("a.txt") for r in rows)
