@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from signalyard.operators import health as H
 from signalyard.operators import offsets as O
+from signalyard.schemas import STORED_EVENT
 from signalyard.session import new_work_dir
 from signalyard.sources.stores import append_alerts, insert_absent, read_alerts, read_folder
 from signalyard.sources.tables import EVENT_STORE, HEALTH_MESSAGES, read_table, read_topic
@@ -16,7 +17,7 @@ from signalyard.sources.tables import EVENT_STORE, HEALTH_MESSAGES, read_table,
 ALERT_WINDOW = "5 seconds"
 ALERT_THRESHOLD = 10
 ALERT_TOPIC = "health-alerts"
-STORE_SCHEMA = "id bigint, ts timestamp, partition int, offset bigint, source string, client string, health int"
+STORE_SCHEMA = STORED_EVENT
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
