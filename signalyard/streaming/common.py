@@ -40,18 +40,39 @@ def topic_archive_stream(
     return stream.withColumn("timestamp", F.col("timestamp").cast("timestamp"))
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str | None = None) -> DataFrame:
+def kafka_stream(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting_offsets: str | None = None,
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
     """The same envelope columns from a live Kafka topic (needs the Kafka connector on the classpath).
 
-    ``starting_offsets`` is Kafka's JSON form (``{"topic": {"0": 42}}``); it is only honoured
-    when the query starts without a checkpoint.
+    ``topic`` may list several topics separated by commas.  With ``starting_offsets`` (Kafka's
+    JSON form, ``{"topic": {"0": 42}}``, see :func:`kafka_starting_offsets`) exactly the listed
+    partitions are assigned, so unlisted partitions are not read; offsets are only honoured when
+    the query starts without a checkpoint.  ``max_offsets_per_trigger`` bounds each micro-batch.
     """
-    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    import json
+
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
     if starting_offsets:
-        reader = reader.option("startingOffsets", starting_offsets)
+        listed = json.loads(starting_offsets)
+        assigned = {t: sorted(int(p) for p in parts) for t, parts in listed.items()}
+        reader = reader.option("assign", json.dumps(assigned)).option("startingOffsets", starting_offsets)
+    else:
+        reader = reader.option("subscribe", topic)
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load()
 
 
+def kafka_publish(messages: DataFrame, servers: str) -> None:
+    """Write ``topic, key, value`` messages to Kafka (needs the Kafka connector on the classpath)."""
+    messages.select("topic", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+
+
 def kafka_starting_offsets(resume: DataFrame, topic: str) -> str:
     """Kafka's ``startingOffsets`` JSON from a resume table (``partition, next_offset``).
 
