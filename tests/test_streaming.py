@@ -125,3 +125,13 @@ def test_store_merge_is_idempotent(spark, sf01, tmp_path):
     once = sorted(tuple(r) for r in read_folder(spark, path, STORE_SCHEMA).collect())
     insert_absent(events, prior.unionByName(read_folder(spark, path, STORE_SCHEMA).select(*H.STORED_COLUMNS)), path)
     assert sorted(tuple(r) for r in read_folder(spark, path, STORE_SCHEMA).collect()) == once
+
+
+def test_language_trends_with_lateness_writes_exact_closed_windows(spark, sf01, tmp_path):
+    schema = spark.read.parquet(f"{sf01}/activity_messages.parquet").schema
+    repos = spark.read.parquet(f"{sf01}/repositories.parquet")
+    stream = topic_archive_stream(spark, sf01, schema, glob="activity_messages.parquet")
+    paths = TrendPaths(str(tmp_path / "job"))
+    got = {tuple(r) for r in run_language_trends(spark, stream, repos, paths, QA.REPO_PREFIX, lateness="1 hour").collect()}
+    expected = QA.language_window(spark, sf01).select(F.unix_millis("window_end").alias("date"), "language", F.col("n").alias("count"))
+    assert got and got <= {tuple(r) for r in expected.collect()}
