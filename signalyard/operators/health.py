@@ -16,6 +16,9 @@ from signalyard.functions import json_checks as J
 from signalyard.operators.messages import Field, decode_json_messages
 
 NOMINAL, WARNING, CRITICAL = 0, 1, 2
+
+# Epoch milliseconds that a Spark timestamp (microseconds in a long) can hold.
+MAX_TS_MS = (2**63 - 1) // 1000
 HEALTH_LEVELS = {NOMINAL: "nominal", WARNING: "warning", CRITICAL: "critical"}
 
 STORED_COLUMNS = ["id", "ts", "partition", "offset", "source", "client", "health"]
@@ -42,16 +45,22 @@ def decode_health(messages: DataFrame, dedupe: bool = True) -> DataFrame:
         domain_check=F.col("health").isin(list(HEALTH_LEVELS)),
         dedupe=dedupe,
     )
-    return decoded.select(
+    # A ts no timestamp can hold is a wrong type; the conversions below never fail the job, and
+    # the event fields are null on rejected messages.
+    representable = F.col("ts_ms").between(-MAX_TS_MS, MAX_TS_MS)
+    reason = F.when(F.col("reason").isNull() & ~representable, F.lit("type")).otherwise(F.col("reason"))
+    staged = decoded.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
+    return staged.select(
         "partition",
         "offset",
         "timestamp",
         "reason",
-        "id",
-        F.timestamp_millis("ts_ms").alias("ts"),
-        "source",
-        "client",
-        F.col("health").cast("int").alias("health"),
+        F.when(ok, F.col("id")).alias("id"),
+        F.when(ok, F.timestamp_millis("ts_ms")).alias("ts"),
+        F.when(ok, F.col("source")).alias("source"),
+        F.when(ok, F.col("client")).alias("client"),
+        F.when(ok, F.col("health").try_cast("int")).alias("health"),
     )
 
 

@@ -23,6 +23,8 @@ def decode(value):
         v = obj[k]
         if type(v) is not t or (t is int and not -(1 << 63) <= v < (1 << 63)):
             return "type", None
+    if abs(obj["ts"]) > (2**63 - 1) // 1000:
+        return "type", None
     if obj["health"] not in (0, 1, 2):
         return "domain", None
     return None, {k: obj[k] for k in FIELDS}
