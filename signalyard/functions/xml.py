@@ -29,15 +29,40 @@ _ENTITY = "&(?:lt|gt|amp|quot|apos|#[0-9]++|#x[0-9a-fA-F]++);"
 _NAMED_ENTITIES = {"lt": "<", "gt": ">", "amp": "&", "quot": '"', "apos": "'"}
 
 
+def _reference_code(digits: Column) -> Column:
+    """Code point of a numeric reference body (``x41`` or ``65``); null when it cannot be one.
+
+    Lengths are checked before converting, so no value can overflow.
+    """
+    is_hex = digits.startswith("x")
+    body = F.regexp_replace(F.when(is_hex, F.substring(digits, 2, 1 << 20)).otherwise(digits), "^0+", "")
+    fits = F.length(body) <= F.when(is_hex, F.lit(6)).otherwise(F.lit(7))
+    number = F.when(is_hex, F.conv(body, 16, 10)).otherwise(body)
+    return F.when(F.length(body) == 0, F.lit(0).cast("bigint")).when(fits, number.try_cast("bigint"))
+
+
+def _is_xml_char(code: Column) -> Column:
+    """True for code points XML allows in text (tab, line feed, carriage return and the Char ranges)."""
+    return F.coalesce(
+        code.isin(9, 10, 13)
+        | code.between(0x20, 0xD7FF)
+        | code.between(0xE000, 0xFFFD)
+        | code.between(0x10000, 0x10FFFF),
+        F.lit(False),
+    )
+
+
 def is_single_element(line: Column, name: str = "row") -> Column:
     """True when ``line`` is exactly one well-formed ``<name .../>`` element.
 
-    Truncated lines, junk after ``/>``, comments, other elements and stray ``&`` that do not start
-    an entity all give false.
+    Truncated lines, junk after ``/>``, comments, other elements, stray ``&`` that do not start
+    an entity and numeric references to characters XML does not allow all give false.
     """
     shape = line.rlike(_ELEMENT_TEMPLATE.format(name=name))
     stray_amp = F.regexp_replace(line, _ENTITY, "").contains("&")
-    return shape & ~stray_amp
+    refs = F.regexp_extract_all(line, F.lit("&#(x[0-9a-fA-F]++|[0-9]++);"), 1)
+    refs_ok = F.forall(refs, lambda r: _is_xml_char(_reference_code(r)))
+    return shape & ~stray_amp & refs_ok
 
 
 def _attr_pattern(attr: str) -> str:
@@ -58,11 +83,13 @@ def _decode_reference(piece: Column) -> Column:
     # ``piece`` is the text after one '&': an entity name, ';', then plain text.
     name = F.substring_index(piece, ";", 1)
     rest = F.regexp_extract(piece, "(?s)^[^;]*;(.*)$", 1)
-    code_hex = (
-        F.when(name.startswith("#x"), F.substring(name, 3, 16))
-        .when(name.startswith("#"), F.conv(F.substring(name, 2, 16), 10, 16))
-    )
-    char = F.decode(F.unhex(F.lpad(code_hex, 8, "0")), "UTF-32")
+    code = _reference_code(F.substring(name, 2, 1 << 20))
+    # Only valid code points are converted; anything else (on lines rejected as malformed) becomes
+    # the replacement character instead of failing the job.
+    char = F.when(
+        name.startswith("#") & _is_xml_char(code),
+        F.decode(F.unhex(F.lpad(F.conv(code.cast("string"), 10, 16), 8, "0")), "UTF-32"),
+    ).otherwise(F.lit("\ufffd"))
     for entity, text in _NAMED_ENTITIES.items():
         char = F.when(name == entity, F.lit(text)).otherwise(char)
     return F.concat(char, rest)

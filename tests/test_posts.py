@@ -189,3 +189,12 @@ def test_read_lines_keeps_every_line(spark, tmp_path):
     rows = read_lines(spark, str(tmp_path)).collect()
     assert [r.line for r in rows] == ["x  y", "", "\tz "]
     assert all(r.path.endswith("a.txt") for r in rows)
+
+
+def test_invalid_character_references_are_malformed_not_fatal(spark):
+    refs = ["&#xD800;", "&#x110000;", "&#0;", "&#99999999999;", "&#x0000041;", "&#x1F600;"]
+    rows = [(i, f'<row Id="{i}" PostTypeId="1" CreationDate="2014-03-01T10:00:00.000" Title="a {r} b" />') for i, r in enumerate(refs)]
+    parsed = {r.line_no: (r.reason, r.title) for r in P.parse_post_lines(spark.createDataFrame(rows, "line_no bigint, line string")).collect()}
+    assert [parsed[i][0] for i in range(4)] == ["malformed"] * 4
+    assert parsed[4] == (None, "a A b")
+    assert parsed[5] == (None, "a \U0001F600 b")
