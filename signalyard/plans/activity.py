@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from signalyard.operators import activity as A
 from signalyard.operators.windows import sliding_counts
+from signalyard.session import cluster_cores
 from signalyard.sources.tables import ACTIVITY_MESSAGES, REPOSITORIES, read_table, read_topic
 
 REPO_PREFIX = "https://code.example.net/"
@@ -160,5 +161,5 @@ def language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         REPO_PREFIX,
         length_s=LANGUAGE_WINDOW_S,
         slide_s=SLIDE_S,
-        state_partitions=spark.sparkContext.defaultParallelism,
+        state_partitions=cluster_cores(spark),
     )

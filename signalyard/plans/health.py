@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signalyard.operators import health as H
 from signalyard.operators import offsets as O
 from signalyard.schemas import STORED_EVENT
-from signalyard.session import new_work_dir
+from signalyard.session import cluster_cores, new_work_dir
 from signalyard.sources.stores import append_alerts, insert_absent, read_alerts, read_folder
 from signalyard.sources.tables import EVENT_STORE, HEALTH_MESSAGES, read_table, read_topic
 
@@ -146,5 +146,5 @@ def exactly_once_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = IngestPaths(new_work_dir(spark, "health_ingest"))
     return run_ingest(
         spark, stream, partitions, paths, prior=_store(spark, data_dir),
-        state_partitions=spark.sparkContext.defaultParallelism,
+        state_partitions=cluster_cores(spark),
     )

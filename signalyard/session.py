@@ -54,20 +54,37 @@ def checkpoint_root(spark: SparkSession) -> str:
     setting gets a fresh private folder, which is then recorded in the session.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
+    context = _context(spark)
+    if not root and context is not None:
+        root = context.getConf().get(_CHECKPOINT_KEY, None)
     if not root:
-        root = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder before running jobs on a cluster"
             )
         root = tempfile.mkdtemp(prefix="signalyard-")
         spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if context is not None:
+        context.setCheckpointDir(root)
     return root
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions that do not expose one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def cluster_cores(spark: SparkSession) -> int:
+    """Cores available to the session (its default parallelism), else its shuffle partitions."""
+    context = _context(spark)
+    if context is not None:
+        return context.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     path = os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")

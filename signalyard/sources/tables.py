@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalyard.session import cluster_cores
+
 POST_LINES = "post_lines"
 DOC_LINES = "doc_lines"
 FEED_PAGES = "feed_pages"
@@ -41,8 +43,12 @@ def spread(df: DataFrame, keys: list[str], barrier: bool = True) -> DataFrame:
     on every core instead of being pushed back into the scan; without it, a later grouping on
     ``keys`` reuses this partitioning instead of shuffling again.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    target = cluster_cores(df.sparkSession)
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    if splits >= target:
         return df
     spread_out = df.repartition(target, *keys)
     if not barrier:

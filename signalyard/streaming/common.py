@@ -86,10 +86,17 @@ def kafka_starting_offsets(resume: DataFrame, topic: str) -> str:
 
 
 def _file_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether ``path`` exists, through Hadoop's file system (any scheme the cluster knows)."""
+    try:
+        context = spark.sparkContext
+        hpath = context._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(context._jsc.hadoopConfiguration()).exists(hpath)
+    except Exception:  # sessions without JVM access (Spark Connect): list the path instead
+        try:
+            spark.read.format("binaryFile").load(path).limit(1).collect()
+            return True
+        except AnalysisException:
+            return False
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
