@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalyard.session import cluster_cores
+
 _PID = "__rank_pid"
 _LOCAL = "__rank_local"
 
@@ -22,8 +24,9 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     number of rows in earlier partitions.  Only the per-partition counts reach the driver's plan
     as a broadcast table; no task holds more than one range partition.
     """
-    parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = df.repartitionByRange(int(parts), *order).withColumn(_PID, F.spark_partition_id())
+    # One range per core: a fixed count keeps the partition ids stable for both uses below.
+    parts = cluster_cores(df.sparkSession)
+    ranged = df.repartitionByRange(parts, *order).withColumn(_PID, F.spark_partition_id())
     local = ranged.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_PID).orderBy(*order))
     )
