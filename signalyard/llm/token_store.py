@@ -1,8 +1,8 @@
 """Token ids on disk: raw payloads with a constant-time index from document keys.
 
 A store is a folder of shards.  ``<shard>.ids`` holds nothing but the ids of its documents, in
-ascending key order, as little-endian unsigned 32-bit integers, ready to be memory-mapped for
-training.  ``<shard>.index`` has where each document begins and a minimal perfect hash over the
+ascending key order, as little-endian unsigned integers of two bytes, or four for vocabularies of
+more than 65,536 ids, ready to be memory-mapped for training.  ``<shard>.index`` has where each document begins and a minimal perfect hash over the
 keys: a key's slot is computed, not searched, and a stored fingerprint tells keys of the shard
 from others.  The ``manifest`` table lists the shards in order; a file that no row names was left
 by a task that was run again, and is never read.
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.llm.arrow_text import text_slices
-from signalyard.llm.byte_bpe import BpeSpec, worker_bpe
+from signalyard.llm.byte_bpe import BpeSpec, vocabulary_size, worker_bpe
 
 SHARD_TOKENS = 1 << 25
 #: Rows without a key are kept under this one, which sorts first.
@@ -111,8 +111,9 @@ def _open(path: str) -> tuple[pafs.FileSystem, str]:
 
 
 class _ShardWriter:
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, width: int):
         self.fs, at = _open(folder)
+        self.width = width
         self.name = uuid.uuid4().hex
         self.path = f"{at}/{self.name}"
         self.out = self.fs.open_output_stream(f"{self.path}.ids")
@@ -120,18 +121,18 @@ class _ShardWriter:
         self.lengths: list[int] = []
         self.tokens = 0
 
-    def add(self, key: int, ids: bytes) -> None:
-        self.out.write(ids)
+    def add(self, key: int, ids: np.ndarray) -> None:
+        self.out.write(ids.astype(f"<u{self.width}").tobytes())
         self.keys.append(key)
-        self.lengths.append(len(ids) // 4)
-        self.tokens += len(ids) // 4
+        self.lengths.append(len(ids))
+        self.tokens += len(ids)
 
     def close(self) -> dict:
         self.out.close()
         index = ShardIndex.over(np.array(self.keys, np.int64), np.array(self.lengths, np.int64))
         with self.fs.open_output_stream(f"{self.path}.index") as out:
             out.write(index.to_bytes())
-        return {"shard": self.name, "first_key": self.keys[0], "documents": len(self.keys), "tokens": self.tokens}
+        return {"shard": self.name, "first_key": self.keys[0], "documents": len(self.keys), "tokens": self.tokens, "width": self.width}
 
 
 def write_store(
@@ -145,15 +146,16 @@ def write_store(
     fs, at = _open(folder)
     fs.create_dir(at, recursive=True)
     end = np.array([end_id], "<u4").tobytes()
+    width = 2 if max(end_id, vocabulary_size(spec) - 1) < 1 << 16 else 4
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done, shard = [], None
         for batch in batches:
             keys = iter(batch["key"].to_pylist())
             for part in text_slices(batch["text"]):
-                for ids in worker_bpe(spec).encode(part):
-                    shard = shard or _ShardWriter(folder)
-                    shard.add(next(keys), ids + end)
+                for text in part:
+                    shard = shard or _ShardWriter(folder, width)
+                    shard.add(next(keys), np.frombuffer(worker_bpe(spec).encode(text) + end, "<u4"))
                     if shard.tokens >= shard_tokens:
                         done.append(shard.close())
                         shard = None
@@ -164,15 +166,15 @@ def write_store(
 
     keyed = docs.select(F.coalesce(F.col(id_col), F.lit(NO_KEY)).alias("key"), F.col(text_col).alias("text"))
     ordered = keyed.repartitionByRange("key").sortWithinPartitions("key")
-    written = ordered.mapInArrow(write, "shard string, first_key long, documents long, tokens long")
+    written = ordered.mapInArrow(write, "shard string, first_key long, documents long, tokens long, width long")
     shards = written.toPandas()  # one row per shard, in the order of the partitions and so of the keys
     shards["start"] = shards["tokens"].cumsum() - shards["tokens"]
     docs.sparkSession.createDataFrame(
-        shards, "shard string, first_key long, documents long, tokens long, start long"
+        shards, "shard string, first_key long, documents long, tokens long, width long, start long"
     ).coalesce(1).write.parquet(f"{folder}/manifest")
 
 
-def _rows(folder: str, shard: str, start: int, places: np.ndarray | None = None, step: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def _rows(folder: str, shard: str, width: int, start: int, step: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """(key, start, ids) of a shard's documents, read in parts of about ``step`` ids."""
     fs, at = _open(folder)
     with fs.open_input_file(f"{at}/{shard}.index") as f:
@@ -181,7 +183,7 @@ def _rows(folder: str, shard: str, start: int, places: np.ndarray | None = None,
     with fs.open_input_file(f"{at}/{shard}.ids") as f:
         while i < len(index.keys):
             j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + step, side="right")) - 1)
-            data = f.read_at(int(bounds[j] - bounds[i]) * 4, int(bounds[i]) * 4)
+            data = np.frombuffer(f.read_at(int(bounds[j] - bounds[i]) * width, int(bounds[i]) * width), f"<u{width}").astype("<u4")
             cuts = ((bounds[i : j + 1] - bounds[i]) * 4).astype(np.int32)
             ids = pa.Array.from_buffers(pa.binary(), j - i, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
             yield pa.RecordBatch.from_arrays([pa.array(index.keys[i:j]), pa.array(start + bounds[i:j]), ids], names=["key", "start", "ids"])
@@ -194,14 +196,14 @@ def read_store(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                yield from _rows(folder, row["shard"], row["start"])
+                yield from _rows(folder, row["shard"], row["width"], row["start"])
 
-    shards = spark.read.parquet(f"{folder}/manifest").select("shard", "start")
+    shards = spark.read.parquet(f"{folder}/manifest").select("shard", "width", "start")
     spread = shards.repartitionByRange(max(1, shards.count()), "start")  # a task for every shard
     return spread.mapInArrow(read, "key long, start long, ids binary")
 
 
-def look_up(folder: str, shard: str, key: int) -> bytes | None:
+def look_up(folder: str, shard: str, width: int, key: int) -> np.ndarray | None:
     """The ids of one document, by its key: a few reads whatever the shard's size; None if the shard doesn't have it."""
     fs, at = _open(folder)
     with fs.open_input_file(f"{at}/{shard}.index") as f:
@@ -209,5 +211,6 @@ def look_up(folder: str, shard: str, key: int) -> bytes | None:
     place = int(index.find(np.array([key], np.int64))[0])
     if place < 0:
         return None
+    start, end = index.bounds[place : place + 2].tolist()
     with fs.open_input_file(f"{at}/{shard}.ids") as f:
-        return f.read_at(int(index.bounds[place + 1] - index.bounds[place]) * 4, int(index.bounds[place]) * 4)
+        return np.frombuffer(f.read_at((end - start) * width, start * width), f"<u{width}")
