@@ -1,7 +1,6 @@
 """Byte-level BPE encoding and decoding with the tokenizers library.
 
-A vocabulary is given as a ``BpeSpec``: the library's own JSON plus the pattern that splits a text
-into the pieces that are encoded separately.  Byte-level vocabularies spell every byte as one
+PATTERN splits a text into the pieces that are encoded separately.  Byte-level vocabularies spell every byte as one
 printable character; encoding maps a piece's bytes to those characters, decoding maps them back,
 so any text comes back unchanged, also where a token ends inside a character.
 
@@ -13,8 +12,10 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
 import json
 import re
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,8 +34,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: by beginning with it; so a text may be cut before each such space.
 _BEFORE_WORD = re.compile(r" (?=\S)")
 
-#: Words whose ids a worker keeps before it starts afresh (about 100 MB).
-MAX_CACHED = 500_000
+#: Words in each of the two generations that a worker keeps (about 150 MB each).
+MAX_CACHED = 800_000
 
 
 @functools.cache
@@ -47,20 +48,19 @@ def byte_characters() -> list[str]:
 
 @dataclass(frozen=True)
 class BpeSpec:
-    """A vocabulary that can be sent to workers: the tokenizers library's JSON and the split pattern."""
+    """A vocabulary that can be sent to workers: the tokenizers library's JSON, for texts split by PATTERN."""
 
     model: str
-    pattern: str = PATTERN
 
 
-def spec_from_json(path: str, pattern: str = PATTERN) -> BpeSpec:
+def spec_from_json(path: str) -> BpeSpec:
     """A byte-level vocabulary in the tokenizers library's own format; special tokens are left out."""
     with open(path, encoding="utf-8") as f:
         model = json.load(f)["model"]
-    return BpeSpec(json.dumps({"version": "1.0", "added_tokens": [], "model": model}), pattern)
+    return BpeSpec(json.dumps({"version": "1.0", "added_tokens": [], "model": model}))
 
 
-def spec_from_ranks(path: str, pattern: str = PATTERN) -> BpeSpec:
+def spec_from_ranks(path: str) -> BpeSpec:
     """A vocabulary of tokens with ranks, one ``base64 rank`` pair a line.
 
     Ranks say which pair of neighbours merges first: the one whose joined bytes have the lowest
@@ -77,45 +77,90 @@ def spec_from_ranks(path: str, pattern: str = PATTERN) -> BpeSpec:
         if token[:i] in ranks and token[i:] in ranks
     ]
     bpe = models.BPE(vocab={spell[t]: r for t, r in ranks.items()}, merges=merges, ignore_merges=True)
-    return BpeSpec(Tokenizer(bpe).to_str(), pattern)
+    return BpeSpec(Tokenizer(bpe).to_str())
+
+
+def vocabulary_size(spec: BpeSpec) -> int:
+    return max(json.loads(spec.model)["model"]["vocab"].values()) + 1
+
+
+class WhiteSpaceRun(Exception):
+    """A space is followed by more white space, so it doesn't start a word."""
+
+
+class WordIds(dict):
+    """The ids of each word that follows a space, encoded when first asked for.
+
+    Full, it becomes the older generation, of which only words that are asked for again are kept.
+    """
+
+    def __init__(self, spec: BpeSpec):
+        super().__init__()
+        self.tokenize = Tokenizer.from_str(spec.model).model.tokenize
+        self.find_pieces = regex.compile(PATTERN).findall
+        self.to_chars = dict(enumerate(byte_characters()))
+        self.older: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
+
+    def encode(self, piece: str) -> bytes:
+        """The ids of one piece of the pattern."""
+        if piece.isascii() and piece[1:].isalnum() and piece[0] == " ":  # only the space is spelled as another character
+            spelled = self.to_chars[32] + piece[1:]
+        else:
+            spelled = piece.encode().decode("latin-1").translate(self.to_chars)
+        return array("I", [t.id for t in self.tokenize(spelled)]).tobytes()
+
+    def encode_mark(self, piece: str) -> bytes:
+        """The ids of a piece that follows another one in a word: mostly one of few punctuation marks."""
+        ids = self.marks.get(piece)
+        if ids is None:
+            ids = self.encode(piece)
+            if len(self.marks) < MAX_CACHED // 4:
+                self.marks[piece] = ids
+        return ids
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.pop(word, None)
+        if ids is None:
+            letters = word.rstrip(".,;:!?")
+            if letters.isalpha():  # the pattern takes letters and the space before them as one piece, marks as the next
+                ids = self[letters] + self.encode_mark(word[len(letters) :]) if letters != word else self.encode(" " + word)
+            elif not word or word[0].isspace():
+                raise WhiteSpaceRun
+            else:
+                first, *others = self.find_pieces(" " + word)
+                ids = (self[first[1:]] if first[1:].isalpha() else self.encode(first)) + b"".join(map(self.encode_mark, others))
+                if "\n" in word:  # the end of one line and the start of the next: hardly ever seen again
+                    return ids
+        if len(self) >= MAX_CACHED:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
 
 
 class ByteBpe:
     """Encodes texts to ids, as little-endian unsigned 32-bit integers, and back to bytes."""
 
     def __init__(self, spec: BpeSpec):
-        self.tokenizer = Tokenizer.from_str(spec.model)
-        self.find_pieces = regex.compile(spec.pattern).findall
-        self.to_chars = dict(enumerate(byte_characters()))
+        self.words = WordIds(spec)
         to_byte = {c: b for b, c in enumerate(byte_characters())}
-        vocab = self.tokenizer.get_vocab()
+        vocab = Tokenizer.from_str(spec.model).get_vocab()
         self.tokens = [b""] * (max(vocab.values()) + 1)
         for token, i in vocab.items():
             self.tokens[i] = bytes(to_byte[c] for c in token)
         self.lengths = np.array([len(t) for t in self.tokens], np.int64)
-        self.words: dict[str, bytes] = {}
-
-    def _encode_new(self, words: list[str]) -> None:
-        """Encode words that are not kept yet; the library gets each distinct piece once."""
-        pieces = [self.find_pieces(w) for w in words]
-        distinct = list({p for found in pieces for p in found})
-        spelled = [p.encode().decode("latin-1").translate(self.to_chars) for p in distinct]
-        encoded = self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
-        ids = {p: np.array(e.ids, "<u4").tobytes() for p, e in zip(distinct, encoded)}
-        self.words.update((w, b"".join([ids[p] for p in found])) for w, found in zip(words, pieces))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.words) > MAX_CACHED:
-            self.words.clear()
-        cut = []
-        for text in texts:
-            first, *rest = _BEFORE_WORD.split(text)
-            cut.append([first, *[" " + w for w in rest]])
-        new = list({w for words in cut for w in words if w not in self.words})
-        for i in range(0, len(new), 10_000):
-            self._encode_new(new[i : i + 10_000])
-        ids_of = self.words.__getitem__
-        return [b"".join(map(ids_of, words)) for words in cut]
+
+    def encode(self, text: str) -> bytes:
+        try:
+            return self._join(text.split(" "))
+        except WhiteSpaceRun:
+            return self._join(_BEFORE_WORD.split(text))
+
+    def _join(self, words: list[str]) -> bytes:
+        """Ids of a text cut before each space that starts a word."""
+        start = map(self.words.encode_mark, self.words.find_pieces(words[0]))
+        return b"".join(itertools.chain(start, map(self.words.__getitem__, itertools.islice(words, 1, None))))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for.  Decode them as text only as a whole: one character can span tokens."""
@@ -144,7 +189,7 @@ def encode(text: Column, spec: BpeSpec) -> Column:
 
     @F.arrow_udf("binary")
     def ids_of(texts: pa.Array) -> pa.Array:
-        return pa.array([ids for part in text_slices(texts) for ids in worker_bpe(spec).encode(part)], pa.binary())
+        return pa.array([worker_bpe(spec).encode(t) for part in text_slices(texts) for t in part], pa.binary())
 
     return ids_of(text)
 
