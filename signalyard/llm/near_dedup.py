@@ -35,8 +35,11 @@ PERCENT = 75
 MISS = 1e-12
 #: Most members of a block of a group.
 BLOCK = 512
-#: Shingles that go last in the order; any choice gives the same result.
-MAX_COMMON = 1 << 18
+#: Most shingles that go last in the order (8 MB to send); any choice gives the same result.
+MAX_COMMON = 1 << 20
+
+#: Shingles that fewer documents hold are not common.
+LEAST_COMMON = 5
 
 _FOLD = np.array([32 if b == 32 or 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -102,17 +105,28 @@ def first_shingles(own: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
-    """Shingles that many documents hold, at most MAX_COMMON of them: counted where the documents lie, then added up."""
+    """The shingles that most documents hold.
+
+    Each batch of documents counts its own and reports those it holds more than once, which covers
+    all shingles but rare ones; then the most frequent MAX_COMMON of them are taken.
+    """
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s for part in text_slices(batch["text"]) for s in shingle_sets(part)]
-            shingles, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64),) * 2
-            often = counts >= max(3, len(found) // 500)
-            yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], names=["shingle", "n"])
-
-    counted = docs.select("text").mapInArrow(frequent, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "shingle").limit(MAX_COMMON).select("shingle").toArrow()
+            shingles, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+            often = counts > 1
+            columns = [pa.array(shingles[often].view(np.int64)), pa.array(counts[often].astype(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, names=["shingle", "n"])
+
+    counted = docs.select("text").mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).checkpoint()
+    least, total = LEAST_COMMON, 0
+    for row in counted.where(F.col("n") >= LEAST_COMMON).groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        total += row["count"]
+        if total > MAX_COMMON:
+            least = row["n"] + 1
+            break
+    top = counted.where(F.col("n") >= least).select("shingle").toArrow()
     return np.sort(top["shingle"].to_numpy().view(np.uint64))
 
 
