@@ -165,7 +165,11 @@ def write_store(
             yield pa.RecordBatch.from_pylist(done)
 
     keyed = docs.select(F.coalesce(F.col(id_col), F.lit(NO_KEY)).alias("key"), F.col(text_col).alias("text"))
-    ordered = keyed.repartitionByRange("key").sortWithinPartitions("key")
+    # Bounds from the keys alone: a range partitioning would read all texts once more to sample them.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = keyed.agg(F.percentile_approx("key", [i / parts for i in range(1, parts)] or [0.5], 20 * parts)).first()[0] or []
+    part = F.size(F.filter(F.lit(bounds).cast("array<bigint>"), lambda b: b < F.col("key")))
+    ordered = keyed.repartitionById(parts, part).sortWithinPartitions("key")
     written = ordered.mapInArrow(write, "shard string, first_key long, documents long, tokens long, width long")
     shards = written.toPandas()  # one row per shard, in the order of the partitions and so of the keys
     shards["start"] = shards["tokens"].cumsum() - shards["tokens"]
