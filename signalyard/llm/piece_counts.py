@@ -87,7 +87,7 @@ class WordPieces:
         self.counts: dict[str, int] = {}
 
     def _count_new(self, chunk: str) -> int:
-        """Tokens of text without white space in it."""
+        """Tokens of text between two spaces."""
         total = 0
         for word in self.find_words(unicodedata.normalize("NFC", chunk).lower()):
             symbols = list(word.encode())
@@ -96,7 +96,7 @@ class WordPieces:
         return total
 
     def count(self, text: str) -> int:
-        chunks = text.split()
+        chunks = text.split(" ")
         if len(self.counts) > MAX_CACHED:
             self.counts.clear()
         for chunk in {*chunks} - self.counts.keys():
