@@ -191,7 +191,8 @@ def encode(text: Column, spec: BpeSpec) -> Column:
     def ids_of(texts: pa.Array) -> pa.Array:
         return pa.array([worker_bpe(spec).encode(t) for part in text_slices(texts) for t in part], pa.binary())
 
-    return ids_of(text)
+    # Marked so that the plan evaluates it once, however often its result is used further up.
+    return ids_of.asNondeterministic()(text)
 
 
 def decode(ids: Column, spec: BpeSpec) -> Column:
