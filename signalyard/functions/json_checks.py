@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 INTEGER = "integer"
 STRING = "string"
 
-_JSON_WS = "[ \\t\\r\\n]*"
-
 # Type names reported by ``schema_of_variant`` for JSON scalars.
 INTEGER_SCHEMA = "BIGINT"
 STRING_SCHEMA = "STRING"
@@ -30,15 +28,16 @@ def payload_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def ends_as(text: Column, closing: str) -> Column:
-    """True when the text ends with ``closing`` (``}`` or ``]``) before trailing white space.
+def sole_value(text: Column) -> Column:
+    """The text as VARIANT when it holds exactly one JSON value, else null.
 
-    ``try_parse_json`` stops after the first complete value, so this is how trailing text after
-    the value is rejected.
+    ``try_parse_json`` stops after the first complete value.  Text after it is caught by parsing
+    the text as the only item of an array and as the only field of an object: nothing but one
+    value fits both.
     """
-    return text.rlike("\\" + closing + _JSON_WS + "$")
-
-
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(F.size(items) == 1, F.try_variant_get(field, "$.v", "variant"))
 
 
 def schema_at(obj: Column, path: str) -> Column:
@@ -47,7 +46,6 @@ def schema_at(obj: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(obj, path, "variant"))
 
 
-
 def string_array_ok(obj: Column, path: str) -> Column:
     """True when ``path`` is an array whose every element is a JSON string."""
     items = F.try_variant_get(obj, path, "array<variant>")

@@ -2,7 +2,7 @@
 
 Every transform here works on a static table and on a stream alike.  The repository lookup is a
 static dimension made key-unique by URL before the join, so an event can never multiply; it is
-broadcast only after a row-count check, otherwise the join shuffles on the URL and AQE splits the
+broadcast where Spark finds it small, otherwise the join shuffles on the URL and AQE splits the
 partition of a hot repository.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from signalyard.functions import json_checks as J
 from signalyard.functions.emotions import emotion_labels
-from signalyard.operators.joins import broadcast_if_small
 from signalyard.operators.messages import Field, decode_json_messages
 
 EVENT_COLUMNS = [
@@ -113,7 +112,7 @@ def enrich_language(events: DataFrame, repos: DataFrame, prefix: str) -> DataFra
     A lookup hit wins even when its language is null; otherwise the event's own language, with
     ``''`` read as unknown (null).
     """
-    dim = broadcast_if_small(repo_dimension(repos).withColumn("__hit", F.lit(True)))
+    dim = repo_dimension(repos).withColumn("__hit", F.lit(True))
     joined = events.join(dim, repo_url(events["repo_name"], prefix) == dim["repository_url"], "left")
     matched = F.coalesce(F.col("__hit"), F.lit(False))
     own = F.when(F.col("language") != "", F.col("language"))

@@ -73,11 +73,10 @@ def decode_json_messages(
     raw = messages.select(
         *keep,
         "topic",
-        F.try_parse_json(text).alias("__raw"),
-        F.coalesce(J.ends_as(text, "}"), F.lit(False)).alias("__tail"),
+        J.sole_value(text).alias("__raw"),
         (value.isNull() | (F.length(value) == 0)).alias("__empty"),
     )
-    is_object = F.col("__tail") & F.coalesce(F.schema_of_variant("__raw").startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(F.schema_of_variant("__raw").startswith("OBJECT"), F.lit(False))
     parsed = raw.select(*keep, "topic", F.when(is_object, F.col("__raw")).alias("__obj"), "__empty")
     o = F.col("__obj")
     typed_cols = [J.schema_at(o, f"$.{f.json_name}").alias(f"__s{i}") for i, f in enumerate(fields)]
