@@ -34,8 +34,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: by beginning with it; so a text may be cut before each such space.
 _BEFORE_WORD = re.compile(r" (?=\S)")
 
-#: Words in each of the two generations that a worker keeps (about 150 MB each).
-MAX_CACHED = 800_000
+#: Words in each of the two generations that a worker keeps (about 60 MB each).
+MAX_CACHED = 300_000
 
 
 @functools.cache
