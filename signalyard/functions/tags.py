@@ -13,10 +13,10 @@ _POST_DATE_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-
 def split_tags(tags: Column) -> Column:
     """``<a><b>`` -> ``[a, b]``.
 
-    Each ``<`` opens a name that runs to the next ``>``; case and repeats are kept, empty names
-    are dropped, and an absent or empty string gives ``[]``.
+    A name runs from a ``<`` to the next ``>``, and the next name starts after it.  Case and repeats
+    are kept, empty names are dropped, and an absent or empty string gives ``[]``.
     """
-    names = F.regexp_extract_all(F.coalesce(tags, F.lit("")), F.lit("(?=<([^>]*+)>)"), 1)
+    names = F.regexp_extract_all(F.coalesce(tags, F.lit("")), F.lit("<([^>]*+)>"), 1)
     return F.filter(names, lambda n: n != "")
 
 

@@ -2,9 +2,9 @@
 
 A dump line holds a single self-closing element such as
 ``<row Id="7" PostTypeId="1" CreationDate="2012-03-04T05:06:07.089" Tags="&lt;a&gt;&lt;b&gt;" />``.
-Everything here is a built-in Spark expression, so the parse stays in the JVM and fuses into the
-scan's whole-stage code.  The regular expressions use possessive loops over character classes,
-which Java runs iteratively; long bodies (tens of KB) therefore cost linear time and no stack.
+One regular expression cuts it into its attributes; names, values and the check that nothing else
+is on the line all come from those pieces.  The expression loops possessively over character
+classes, which Java runs iteratively: long bodies cost linear time and no stack.
 """
 
 from __future__ import annotations
@@ -12,21 +12,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WS = "[ \\t\\r\\n]"
-_NAME = "[A-Za-z_:][-A-Za-z0-9_:.]*"
+_WS = r"[ \t\r\n]"
+_NAME = "[A-Za-z_:][-A-Za-z0-9_:.]*+"
+# Control characters that XML allows nowhere.  Listed one by one, Java tests them with one table lookup.
+_CONTROLS = "".join(f"\\x{code:02X}" for code in range(32) if code not in (9, 10, 13))
+_ATTRIBUTE = f"{_WS}++{_NAME}{_WS}*+={_WS}*+(?:\"[^\"<{_CONTROLS}]*+\"|'[^'<{_CONTROLS}]*+')"
 
-# A complete self-closing element of the given name whose attributes are all double-quoted and
-# free of '<', with nothing but XML white space around it.
-_ELEMENT_TEMPLATE = (
-    "^" + _WS + "*+<{name}(?:" + _WS + "++" + _NAME + _WS + "*+=" + _WS + '*+"[^"<]*+")*+'
-    + _WS + "*+/>" + _WS + "*+$"
-)
+# A '&' that starts neither one of the five predefined entities nor a numeric reference.
+_STRAY_AMPERSAND = "&(?!(?:lt|gt|amp|quot|apos|#[0-9]++|#x[0-9a-fA-F]++);)"
 
-# The five predefined XML entities and numeric character references.
-_ENTITY = "&(?:lt|gt|amp|quot|apos|#[0-9]++|#x[0-9a-fA-F]++);"
+# The five predefined XML entities.  '&amp;' is decoded last, so its '&' starts nothing new.
+_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
 
-# Replacement text of the five predefined XML entities.
-_NAMED_ENTITIES = {"lt": "<", "gt": ">", "amp": "&", "quot": '"', "apos": "'"}
+
+def attributes(line: Column) -> Column:
+    """The attributes of the line's element, each as written: white space, name, '=' and quoted value."""
+    return F.regexp_extract_all(line, F.lit(_ATTRIBUTE), F.lit(0))
+
+
+def attribute_names(attrs: Column) -> Column:
+    return F.transform(attrs, lambda a: F.btrim(F.substring_index(a, "=", 1), F.lit(" \t\r\n")))
+
+
+def attribute_values(attrs: Column) -> Column:
+    """The values between their quotes, not decoded, in the order of :func:`attribute_names`."""
+
+    def value(attr: Column) -> Column:
+        quoted = F.ltrim(F.substr(attr, F.instr(attr, "=") + 1), F.lit(" \t\r\n"))
+        return F.substr(quoted, F.lit(2), F.length(quoted) - 2)
+
+    return F.transform(attrs, value)
 
 
 def _reference_code(digits: Column) -> Column:
@@ -52,62 +67,59 @@ def _is_xml_char(code: Column) -> Column:
     )
 
 
-def is_single_element(line: Column, name: str = "row") -> Column:
-    """True when ``line`` is exactly one well-formed ``<name .../>`` element.
+def is_single_element(line: Column, attrs: Column, name: str = "row") -> Column:
+    """True when ``line``, whose :func:`attributes` are ``attrs``, is one well-formed ``<name .../>`` element.
 
-    Truncated lines, junk after ``/>``, comments, other elements, stray ``&`` that do not start
-    an entity and numeric references to characters XML does not allow all give false.
+    Truncated lines, junk after ``/>``, comments, other elements, an attribute name used twice, a
+    ``&`` that starts no entity and references to characters XML does not allow all give false.
     """
-    shape = line.rlike(_ELEMENT_TEMPLATE.format(name=name))
-    stray_amp = F.regexp_replace(line, _ENTITY, "").contains("&")
-    refs = F.regexp_extract_all(line, F.lit("&#(x[0-9a-fA-F]++|[0-9]++);"), 1)
-    refs_ok = F.forall(refs, lambda r: _is_xml_char(_reference_code(r)))
-    return shape & ~stray_amp & refs_ok
-
-
-def _attr_pattern(attr: str) -> str:
-    return _WS + attr + _WS + '*+=' + _WS + '*+"([^"]*+)"'
-
-
-def has_attr(line: Column, attr: str) -> Column:
-    """True when the element carries the attribute ``attr``."""
-    return line.rlike(_attr_pattern(attr))
-
-
-def raw_attr(line: Column, attr: str) -> Column:
-    """The attribute's text as written (entities not decoded), or null when absent."""
-    return F.when(has_attr(line, attr), F.regexp_extract(line, _attr_pattern(attr), 1))
+    element = F.ltrim(line, F.lit(" \t\r\n"))
+    start = F.concat(F.lit(f"<{name}"), F.array_join(attrs, ""))
+    end = F.substr(element, F.length(start) + 1)
+    names = attribute_names(attrs)
+    refs = F.regexp_extract_all(line, F.lit("&#(x[0-9a-fA-F]++|[0-9]++);"), F.lit(1))
+    return (
+        element.startswith(start)
+        & end.rlike(rf"\A{_WS}*+/>{_WS}*+\z")
+        & (F.size(F.array_distinct(names)) == F.size(names))
+        & ~line.contains("\ufffe")
+        & ~line.contains("\uffff")
+        & ~line.rlike(_STRAY_AMPERSAND)
+        & F.forall(F.transform(F.array_distinct(refs), _reference_code), _is_xml_char)
+    )
 
 
-def _decode_reference(piece: Column) -> Column:
-    # ``piece`` is the text after one '&': an entity name, ';', then plain text.
-    name = F.substring_index(piece, ";", 1)
-    rest = F.regexp_extract(piece, "(?s)^[^;]*;(.*)$", 1)
-    code = _reference_code(F.substring(name, 2, 1 << 20))
-    # Only valid code points are converted; anything else (on lines rejected as malformed) becomes
-    # the replacement character instead of failing the job.
-    char = F.when(
-        name.startswith("#") & _is_xml_char(code),
-        F.decode(F.unhex(F.lpad(F.conv(code.cast("string"), 10, 16), 8, "0")), "UTF-32"),
-    ).otherwise(F.lit("\ufffd"))
-    for entity, text in _NAMED_ENTITIES.items():
-        char = F.when(name == entity, F.lit(text)).otherwise(char)
-    return F.concat(char, rest)
+def _decode_entities(text: Column) -> Column:
+    for entity, char in _ENTITIES.items():
+        text = F.replace(text, F.lit(entity), F.lit(char))
+    return text
 
 
-def xml_unescape(text: Column) -> Column:
-    """Decode predefined entities and numeric character references.
+def xml_unescape(value: Column) -> Column:
+    """Decode an attribute value: references and entities; a literal line break or tab is a space.
 
-    Meant for attribute text of lines accepted by :func:`is_single_element`, where every ``&``
-    starts a reference.  Text without ``&`` passes through untouched.
+    Meant for lines accepted by :func:`is_single_element`.  On others, a reference to a character
+    XML does not allow gives the replacement character instead of failing the job.
     """
-    parts = F.split(text, "&")
-    decoded = F.transform(F.slice(parts, 2, F.size(parts)), _decode_reference)
-    return F.when(~text.contains("&"), text).otherwise(
-        F.concat(F.element_at(parts, 1), F.array_join(decoded, ""))
+    parts = F.split(F.translate(value, "\t\r\n", "   "), "&#")
+    # Every part but the first starts with the rest of a numeric reference.
+    references = F.transform(
+        F.slice(parts, 2, F.size(parts)),
+        lambda p: F.struct(
+            _reference_code(F.substring_index(p, ";", 1)).alias("code"),
+            F.substr(p, F.instr(p, ";") + 1).alias("rest"),
+        ),
     )
 
+    def decoded(ref: Column) -> Column:
+        utf32 = F.unhex(F.lpad(F.hex(ref["code"]), 8, "0"))
+        char = F.when(_is_xml_char(ref["code"]), F.decode(utf32, "UTF-32")).otherwise(F.lit("\ufffd"))
+        return F.concat(char, _decode_entities(ref["rest"]))
+
+    return F.concat(_decode_entities(F.element_at(parts, 1)), F.array_join(F.transform(references, decoded), ""))
+
 
-def attr(line: Column, name: str) -> Column:
-    """The decoded value of attribute ``name``, or null when absent."""
-    return xml_unescape(raw_attr(line, name))
+def decoded_values(names: Column, values: Column, wanted: list[str]) -> Column:
+    """The decoded values of the ``wanted`` attributes, in that order; null where one is absent."""
+    raw = [F.get(values, F.array_position(names, name).cast("int") - 1) for name in wanted]
+    return F.transform(F.array(*raw), xml_unescape)

@@ -17,7 +17,13 @@ from signalyard.functions.tags import (
     parse_post_date,
     split_tags,
 )
-from signalyard.functions.xml import attr, is_single_element
+from signalyard.functions.xml import (
+    attribute_names,
+    attribute_values,
+    attributes,
+    decoded_values,
+    is_single_element,
+)
 from signalyard.operators.ranking import global_rank, top_k, top_k_per_group
 
 POST_COLUMNS = [
@@ -40,6 +46,15 @@ def _int_or_null(text: Column, type_name: str) -> Column:
     return F.when(integer_text(text), text.try_cast(type_name))
 
 
+def _with_evaluated(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are worked out once per row, however often later steps use them.
+
+    The one-element array is a barrier: a later filter cannot be pushed below it, which would
+    repeat the regular expressions in the filter.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def parse_post_lines(lines: DataFrame, marker: str = "row", with_text: bool = True) -> DataFrame:
     """Parse every line containing ``marker`` into post fields plus a rejection ``reason``.
 
@@ -49,29 +64,22 @@ def parse_post_lines(lines: DataFrame, marker: str = "row", with_text: bool = Tr
     ``with_text=False`` title and body are not decoded (they come back null), which saves the
     work for analytics that only need ids, dates and tags.
     """
-    line = F.col("line")
-    raw = {
-        "well_formed": is_single_element(line),
-        "id_text": attr(line, "Id"),
-        "type_text": attr(line, "PostTypeId"),
-        "date_text": attr(line, "CreationDate"),
-        "parent_text": attr(line, "ParentId"),
-        "score_text": attr(line, "Score"),
-        "owner_text": attr(line, "OwnerUserId"),
-        "tags_text": attr(line, "Tags"),
-        "title": attr(line, "Title") if with_text else F.lit(None).cast("string"),
-        "body": attr(line, "Body") if with_text else F.lit(None).cast("string"),
-    }
-    # The one-element array is a barrier: a later filter on ``reason`` cannot be pushed below
-    # it and so cannot make the optimizer evaluate the regular expressions a second time.
-    extracted = lines.where(line.contains(marker)).select(
-        "line_no",
-        "line",
-        F.inline(F.array(F.struct(*[v.alias(k) for k, v in raw.items()]))),
+    wanted = ["Id", "PostTypeId", "CreationDate", "ParentId", "Score", "OwnerUserId", "Tags"]
+    if with_text:
+        wanted += ["Title", "Body"]
+    attrs = F.col("attrs")
+    found = _with_evaluated(lines.where(F.col("line").contains(marker)), attrs=attributes(F.col("line")))
+    found = _with_evaluated(
+        found,
+        well_formed=is_single_element(F.col("line"), attrs),
+        names=attribute_names(attrs),
+        values=attribute_values(attrs),
     )
-    post_id = _int_or_null(F.col("id_text"), "bigint")
-    post_type = _int_or_null(F.col("type_text"), "int")
-    created = parse_post_date(F.col("date_text"))
+    extracted = _with_evaluated(found, texts=decoded_values(F.col("names"), F.col("values"), wanted))
+    text = {name: F.col("texts")[i] for i, name in enumerate(wanted)}
+    post_id = _int_or_null(text["Id"], "bigint")
+    post_type = _int_or_null(text["PostTypeId"], "int")
+    created = parse_post_date(text["CreationDate"])
     reason = (
         F.when(~F.col("well_formed"), F.lit("malformed"))
         .when(post_id.isNull(), F.lit("bad_id"))
@@ -84,27 +92,16 @@ def parse_post_lines(lines: DataFrame, marker: str = "row", with_text: bool = Tr
         reason.alias("reason"),
         post_id.alias("id"),
         post_type.alias("post_type_id"),
-        _int_or_null(F.col("parent_text"), "bigint").alias("parent_id"),
+        _int_or_null(text["ParentId"], "bigint").alias("parent_id"),
         created.alias("creation_date"),
-        _int_or_null(F.col("score_text"), "int").alias("score"),
-        _int_or_null(F.col("owner_text"), "bigint").alias("owner_user_id"),
-        "title",
-        "body",
-        split_tags(F.col("tags_text")).alias("tags"),
+        _int_or_null(text["Score"], "int").alias("score"),
+        _int_or_null(text["OwnerUserId"], "bigint").alias("owner_user_id"),
+        text.get("Title", F.lit(None).cast("string")).alias("title"),
+        text.get("Body", F.lit(None).cast("string")).alias("body"),
+        split_tags(text["Tags"]).alias("tags"),
     )
 
 
-def topic_question_candidates(lines: DataFrame, topic: str) -> DataFrame:
-    """Lines that can hold a question tagged ``topic``: the full validation then runs on these only.
-
-    Only the ``PostTypeId`` and ``Tags`` attributes are read here, with the same decoding the
-    parse uses, so no line that the parse would accept as a topic question is dropped.
-    """
-    line = F.col("line")
-    post_type = _int_or_null(attr(line, "PostTypeId"), "int")
-    return lines.where((post_type == QUESTION) & F.array_contains(split_tags(attr(line, "Tags")), topic))
-
-
 def valid_posts(parsed: DataFrame) -> DataFrame:
     """The typed posts table: one row per valid line."""
     return parsed.where(F.col("reason").isNull()).select(*POST_COLUMNS)

@@ -17,7 +17,7 @@ from signalyard.operators.ranking import global_rank
 from signalyard.operators.sampling import bernoulli_sample
 from signalyard.session import new_work_dir
 from signalyard.sources.sinks import write_table, write_tuple_lines
-from signalyard.sources.tables import DOC_LINES, POST_LINES, read_table, spread
+from signalyard.sources.tables import DOC_LINES, POST_LINES, read_table
 
 TOPIC = "scala"
 TOP_K = 100
@@ -32,20 +32,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, POST_LINES).select("line_no", "line")
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
-    """Lines with the row marker (a filter the scan applies), spread over the cores for parsing."""
-    return spread(lines.where(F.col("line").contains(ROW_MARKER)), ["line_no"])
-
-
-def _posts(spark: SparkSession, data_dir: str, with_text: bool = False) -> DataFrame:
-    parsed = P.parse_post_lines(_candidates(_lines(spark, data_dir)), ROW_MARKER, with_text=with_text)
-    return P.valid_posts(parsed)
-
-
-def _topic_posts(lines: DataFrame) -> DataFrame:
-    """Valid posts among the lines that can be questions of the topic (the rest are skipped unparsed)."""
-    candidates = P.topic_question_candidates(_candidates(lines), TOPIC)
-    return P.valid_posts(P.parse_post_lines(candidates, ROW_MARKER, with_text=False))
+def _posts(lines: DataFrame) -> DataFrame:
+    """Valid posts without title and body, which the tag jobs do not use."""
+    return P.valid_posts(P.parse_post_lines(lines, ROW_MARKER, with_text=False))
 
 
 def run_post_ingest(lines: DataFrame, out_dir: str, marker: str = ROW_MARKER) -> tuple[str, str]:
@@ -62,13 +51,13 @@ def run_post_ingest(lines: DataFrame, out_dir: str, marker: str = ROW_MARKER) ->
 
 def post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed posts table, written with its quarantine and read back."""
-    posts_path, _ = run_post_ingest(_candidates(_lines(spark, data_dir)), new_work_dir(spark, "post_ingest"))
+    posts_path, _ = run_post_ingest(_lines(spark, data_dir), new_work_dir(spark, "post_ingest"))
     return spark.read.parquet(posts_path)
 
 
 def post_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate dump lines that are not valid posts, with the first failing check."""
-    return P.rejected_lines(P.parse_post_lines(_candidates(_lines(spark, data_dir)), ROW_MARKER, with_text=False))
+    return P.rejected_lines(P.parse_post_lines(_lines(spark, data_dir), ROW_MARKER, with_text=False))
 
 
 def line_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,15 +71,18 @@ def run_topic_report(lines: DataFrame, out_dir: str, topic: str = TOPIC) -> Data
     Writes ``rejects`` (Parquet), ``cotags`` as ``(n,tag)`` lines in rank order and ``months``
     as ``(month,n)`` lines in month order; returns the report table (also written, as ``report``).
     """
-    parsed = P.parse_post_lines(lines, ROW_MARKER, with_text=False).persist(
+    parsed = P.parse_post_lines(lines, ROW_MARKER, with_text=False)
+    rejected = F.col("reason").isNotNull()
+    is_topic_question = (F.col("post_type_id") == P.QUESTION) & F.array_contains("tags", topic)
+    # Kept for the several results: rejected lines with their text, topic questions without it.
+    kept = parsed.where(rejected | is_topic_question).withColumn("line", F.when(rejected, F.col("line"))).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        write_table(P.rejected_lines(parsed), f"{out_dir}/rejects", mode="errorifexists")
-        report = P.topic_report(P.valid_posts(parsed), topic)
-        write_table(report, f"{out_dir}/report", mode="errorifexists")
+        write_table(P.rejected_lines(kept), f"{out_dir}/rejects", mode="errorifexists")
+        write_table(P.topic_report(P.valid_posts(kept), topic), f"{out_dir}/report", mode="errorifexists")
     finally:
-        parsed.unpersist()
+        kept.unpersist()
     spark = lines.sparkSession
     report = spark.read.parquet(f"{out_dir}/report")
     cotags = report.where(F.col("report") == "cotag")
@@ -102,42 +94,42 @@ def run_topic_report(lines: DataFrame, out_dir: str, topic: str = TOPIC) -> Data
 
 def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question count, co-tag ranking and monthly timeline of the topic, with reports written."""
-    return run_topic_report(_candidates(_lines(spark, data_dir)), new_work_dir(spark, "topic_report"))
+    return run_topic_report(_lines(spark, data_dir), new_work_dir(spark, "topic_report"))
 
 
 def cotag_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The k tags seen most often beside the topic tag."""
-    return P.cotag_top_k(_topic_posts(_lines(spark, data_dir)), TOPIC, TOP_K)
+    return P.cotag_top_k(_posts(_lines(spark, data_dir)), TOPIC, TOP_K)
 
 
 def monthly_cotag_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's k most frequent co-tags of the topic."""
-    return P.monthly_cotag_top_k(_topic_posts(_lines(spark, data_dir)), TOPIC, MONTHLY_TOP_K)
+    return P.monthly_cotag_top_k(_posts(_lines(spark, data_dir)), TOPIC, MONTHLY_TOP_K)
 
 
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions per tag over the whole dump."""
-    return P.tag_counts(_posts(spark, data_dir))
+    return P.tag_counts(_posts(_lines(spark, data_dir)))
 
 
 def tag_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions per unordered pair of distinct tags."""
-    return P.tag_pair_counts(_posts(spark, data_dir))
+    return P.tag_pair_counts(_posts(_lines(spark, data_dir)))
 
 
 def tag_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions per tag and month."""
-    return P.tag_monthly_counts(_posts(spark, data_dir))
+    return P.tag_monthly_counts(_posts(_lines(spark, data_dir)))
 
 
 def topic_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's share of each month's questions."""
-    return P.topic_monthly_share(_posts(spark, data_dir), TOPIC)
+    return P.topic_monthly_share(_posts(_lines(spark, data_dir)), TOPIC)
 
 
 def cotag_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more often each tag sits on the topic's questions than on questions overall."""
-    return P.cotag_lift(_posts(spark, data_dir), TOPIC)
+    return P.cotag_lift(_posts(_lines(spark, data_dir)), TOPIC)
 
 
 def _sampled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +142,7 @@ def line_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sampled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _topic_posts(_sampled_lines(spark, data_dir))
+    return _posts(_sampled_lines(spark, data_dir))
 
 
 def sampled_cotag_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

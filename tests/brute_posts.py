@@ -35,12 +35,11 @@ def _date(text):
 def _tags(text):
     if not text:
         return []
-    out = []
-    for i, ch in enumerate(text):
-        if ch == "<":
-            j = text.find(">", i + 1)
-            if j >= 0 and j > i + 1:
-                out.append(text[i + 1 : j])
+    out, at = [], 0
+    while (start := text.find("<", at)) >= 0 and (end := text.find(">", start)) >= 0:
+        if end > start + 1:
+            out.append(text[start + 1 : end])
+        at = end + 1
     return out
 
 
@@ -50,7 +49,6 @@ def parse_line(line: str):
     try:
         el = ET.fromstring(stripped)
         ok = el.tag == "row" and len(el) == 0 and not (el.text or "") and stripped.endswith("/>")
-        ok = ok and "'" not in re.sub(r'"[^"]*"', "", stripped)
     except ET.ParseError:
         ok = False
     if not ok:

@@ -93,7 +93,7 @@ def post_lines(draw):
         line = line + "ow"
     elif damage == "comment":
         line = "  <!-- row -->"
-    return line.replace("'", '"') if "'" in line and '"' not in line else line
+    return line
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])

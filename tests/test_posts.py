@@ -198,3 +198,25 @@ def test_invalid_character_references_are_malformed_not_fatal(spark):
     assert [parsed[i][0] for i in range(4)] == ["malformed"] * 4
     assert parsed[4] == (None, "a A b")
     assert parsed[5] == (None, "a \U0001F600 b")
+
+
+def test_attributes_are_read_by_their_place_in_the_element(spark):
+    # Made-up lines: attribute text inside values, single quotes, a repeated name, a missing space.
+    head = 'PostTypeId="1" CreationDate="2014-03-01T10:00:00.000"'
+    rows = [
+        (1, f'<row Id="1" {head} Body="see Tags=" Tags="&lt;scala&gt;" />'),
+        (2, f'<row Id="2" {head} Body="set Title=" Title="real"/>'),
+        (3, f"<row Id='3' {head} Title = 'say \"hi\" Id=9' />"),
+        (4, f'<row Id="4" Id="5" {head} />'),
+        (5, f'<row Id="5"{head} />'),
+        (6, f'<rows Id="6" {head} />'),
+        (7, f'<row Id="7" {head} Title="a\tb &amp;lt; &#38;lt; &#xA;" Tags="&lt;a&lt;b&gt;" />'),
+    ]
+    parsed = P.parse_post_lines(spark.createDataFrame(rows, "line_no bigint, line string")).collect()
+    assert {r.line_no: (r.reason, r.id, r.title, r.tags) for r in parsed if r.reason is None} == {
+        1: (None, 1, None, ["scala"]),
+        2: (None, 2, "real", []),
+        3: (None, 3, 'say "hi" Id=9', []),
+        7: (None, 7, "a b &lt; &lt; \n", ["a<b"]),
+    }
+    assert {r.line_no for r in parsed if r.reason == "malformed"} == {4, 5, 6}
