@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalyard.session import cluster_cores
+from signalyard.session import checkpoint_root, cluster_cores
 
 _PID = "__rank_pid"
 _LOCAL = "__rank_local"
@@ -21,12 +21,13 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     """Number all rows 1..n in ``order`` (which must be total, i.e. break every tie).
 
     Rows are range-partitioned on the order, numbered within each partition, and shifted by the
-    number of rows in earlier partitions.  Only the per-partition counts reach the driver's plan
-    as a broadcast table; no task holds more than one range partition.
+    number of rows in earlier partitions.  Only the per-partition counts are broadcast; no task
+    holds more than one range partition.  The partitioned rows are checkpointed: range bounds come
+    from a sample, so working them out twice could place a row differently each time.
     """
-    # One range per core: a fixed count keeps the partition ids stable for both uses below.
+    checkpoint_root(df.sparkSession)
     parts = cluster_cores(df.sparkSession)
-    ranged = df.repartitionByRange(parts, *order).withColumn(_PID, F.spark_partition_id())
+    ranged = df.repartitionByRange(parts, *order).withColumn(_PID, F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         _LOCAL, F.row_number().over(Window.partitionBy(_PID).orderBy(*order))
     )

@@ -23,3 +23,11 @@ def test_global_rank_and_top_k_match_sorting(spark, counts, k):
     assert got == expected
     got_k = sorted((r["rank"], r.tag, r.n) for r in top_k(df, order, k).collect())
     assert got_k == expected[:k]
+
+
+def test_global_rank_with_a_column_outside_the_order(spark):
+    n = 20_000
+    df = spark.range(n).select(
+        (F.col("id") * 7919 % n).alias("key"), F.repeat(F.col("id").cast("string"), 5).alias("extra")
+    ).repartition(7)
+    assert global_rank(df, [F.asc("key")]).where(F.col("rank") != F.col("key") + 1).count() == 0
