@@ -3,19 +3,21 @@
 Topic archives are folders of Parquet files with the columns of Spark's Kafka source; a live
 deployment reads the same columns with ``readStream.format("kafka")`` (see :func:`kafka_stream`).
 
-Micro-batch output is appended under ``version=<n>`` folders.  Spark's job commit makes a
-version's files appear only when the write completes, so a replayed batch whose version already
-exists was finished by an earlier attempt and is skipped: replays neither add rows nor remove
-any.  ``n`` is the batch id plus a per-checkpoint base, recorded next to the checkpoint, so a job
+Every micro-batch writes its output to a folder ``version=<n>/attempt=<id>`` of its own.  An attempt
+counts once it holds the ``_SUCCESS`` file that ends a finished write: readers skip the rest, and a
+replayed batch is written again unless an earlier attempt finished.  So a version is complete or
+absent.  ``n`` is the batch id plus a per-checkpoint base, recorded next to the checkpoint, so a job
 started over on a fresh checkpoint keeps counting upwards and never collides with versions of
 earlier runs.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
 VERSION = "version"
 
@@ -85,61 +87,56 @@ def kafka_starting_offsets(resume: DataFrame, topic: str) -> str:
     return json.dumps({topic: offsets})
 
 
-def _file_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through Hadoop's file system (any scheme the cluster knows)."""
-    try:
-        context = spark.sparkContext
-        hpath = context._jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(context._jsc.hadoopConfiguration()).exists(hpath)
-    except Exception:  # sessions without JVM access (Spark Connect): list the path instead
-        try:
-            spark.read.format("binaryFile").load(path).limit(1).collect()
-            return True
-        except AnalysisException:
-            return False
+def _finished(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write finished, through Hadoop's file system."""
+    context = spark.sparkContext
+    done = context._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = done.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(done)
+    return [status.getPath().getParent().toString() for status in found or []]
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
-    return spark.read.text(path).first()[0]
+def saved_at_first_start(table: DataFrame, path: str) -> DataFrame:
+    """``table`` as it was when a job first started: written to ``path`` once, read from there later.
+
+    Rows of an interrupted first write stay beside the full ones, so readers must not mind copies.
+    """
+    spark = table.sparkSession
+    if not _finished(spark, path):
+        table.write.mode("append").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def version_base(spark: SparkSession, checkpoint: str, outputs: list[str]) -> int:
     """Version offset for this checkpoint: fixed once, above every version already written."""
     marker = checkpoint.rstrip("/") + "-version-base"
-    if _file_exists(spark, marker):
-        return int(_read_text(spark, marker))
-    top = -1
-    for path in outputs:
-        try:
-            row = spark.read.parquet(path).agg(F.max(VERSION)).first()
-        except AnalysisException:
-            continue
-        if row[0] is not None:
-            top = max(top, int(row[0]))
-    base = top + 1
-    spark.createDataFrame([(str(base),)], "value string").coalesce(1).write.mode("ignore").text(marker)
-    return base
-
-
-def write_version(df: DataFrame, path: str, version: int, partition_by: list[str] | None = None) -> None:
-    """Append ``df`` as the rows of ``version``; skip it when an earlier attempt already wrote it."""
-    if _file_exists(df.sparkSession, f"{path.rstrip('/')}/{VERSION}={version}"):
-        return
-    (
-        df.withColumn(VERSION, F.lit(version).cast("bigint"))
-        .write.mode("append")
-        .partitionBy(VERSION, *(partition_by or []))
-        .parquet(path)
-    )
+    if not _finished(spark, marker):
+        tops = [read_versions(spark, path, f"{VERSION} bigint").agg(F.max(VERSION)).first()[0] for path in outputs]
+        base = max([-1, *(top for top in tops if top is not None)]) + 1
+        saved_at_first_start(spark.createDataFrame([(base,)], "base bigint"), marker)
+    return spark.read.parquet(marker).agg(F.max("base")).first()[0]
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` as the rows of ``version``, unless an earlier attempt finished that."""
+    folder = f"{path.rstrip('/')}/{VERSION}={version}"
+    if not _finished(df.sparkSession, f"{folder}/attempt=*"):
+        df.write.parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+
+
+def read_versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all finished versions, with their ``version`` (empty when there are none)."""
+    folders = _finished(spark, f"{path.rstrip('/')}/{VERSION}=*/attempt=*")
+    columns = StructType.fromDDL(schema).fieldNames()
+    if VERSION not in columns:
+        schema, columns = f"{schema}, {VERSION} bigint", [*columns, VERSION]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*columns)
 
 
 def read_versions_before(spark: SparkSession, path: str, version: int, schema: str) -> DataFrame:
     """Rows written by versions lower than ``version`` (empty when nothing was written)."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema + f", {VERSION} bigint")
-    return df.where(F.col(VERSION) < version)
+    return read_versions(spark, path, schema).where(F.col(VERSION) < version)
 
 
 def start_with_partitions(spark: SparkSession, writer, state_partitions: int | None):

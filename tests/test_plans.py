@@ -75,6 +75,6 @@ def test_scans_push_filters_and_prune_columns(spark, sf01):
     assert "ReadSchema: struct<id:bigint,ts:timestamp,partition:int,offset:bigint,source:string,client:string,health:int>" in plan
 
 
-def test_topic_dedup_reuses_the_spread(spark, sf01):
+def test_topic_copies_are_dropped_in_one_shuffle(spark, sf01):
     plan = health.health_decode(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -135,3 +136,34 @@ def test_language_trends_with_lateness_writes_exact_closed_windows(spark, sf01,
     got = {tuple(r) for r in run_language_trends(spark, stream, repos, paths, QA.REPO_PREFIX, lateness="1 hour").collect()}
     expected = QA.language_window(spark, sf01).select(F.unix_millis("window_end").alias("date"), "language", F.col("n").alias("count"))
     assert got and got <= {tuple(r) for r in expected.collect()}
+
+
+def test_unfinished_version_is_written_again(spark, tmp_path):
+    from signalyard.streaming.common import read_versions, write_version
+
+    path = str(tmp_path / "out")
+    # An attempt that stopped while its files were moved into place: data, but no _SUCCESS.
+    partial = f"{path}/version=3/attempt=stopped"
+    spark.range(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(partial)
+    assert read_versions(spark, path, "id bigint").count() == 0
+    write_version(spark.range(5), path, 3)
+    write_version(spark.range(5), path, 3)
+    assert sorted(tuple(r) for r in read_versions(spark, path, "id bigint").collect()) == [(i, 3) for i in range(5)]
+
+
+def test_health_messages_below_the_stored_ones_survive_a_restart(spark, tmp_path):
+    # Made-up messages: offsets 5-9 land first, 0-4 after a restart.
+    rows = [
+        (None, f'{{"id": {i}, "ts": {i}, "source": "r", "client": "c", "health": 0}}'.encode(), "t", 0, i, datetime(2026, 5, 4))
+        for i in range(10)
+    ]
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    for name, part in [("a", rows[5:]), ("b", rows[:5])]:
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(str(tmp_path / name))
+    partitions = spark.createDataFrame([(0,)], "partition int")
+    inbox, paths = str(tmp_path / "inbox"), IngestPaths(str(tmp_path / "job"))
+    for name in ["a", "b"]:
+        _stage(str(tmp_path / name), inbox)
+        stream = topic_archive_stream(spark, inbox, spark.read.parquet(inbox).schema)
+        got = run_ingest(spark, stream, partitions, paths)
+    assert sorted(r.offset for r in got.collect()) == list(range(10))
