@@ -99,8 +99,9 @@ class WordPieces:
         chunks = text.split(" ")
         if len(self.counts) > MAX_CACHED:
             self.counts.clear()
-        for chunk in {*chunks} - self.counts.keys():
-            self.counts[chunk] = self._count_new(chunk)
+        for chunk in {*chunks}:
+            if chunk not in self.counts:
+                self.counts[chunk] = self._count_new(chunk)
         return sum(map(self.counts.__getitem__, chunks))
 
 
@@ -123,6 +124,7 @@ def count_tokens(text: Column, vocab: tuple[str, ...]) -> Column:
 
     @F.arrow_udf("long")
     def counted(texts: pa.Array) -> pa.Array:
-        return pa.array([_pieces(vocab).count(t) for part in text_slices(texts) for t in part], pa.int64())
+        count = _pieces(vocab).count  # once per batch: the look-up compares whole vocabularies
+        return pa.array([count(t) for part in text_slices(texts) for t in part], pa.int64())
 
     return counted(text)
