@@ -2,15 +2,18 @@
 
 Text nodes of one kind (paragraphs of an article, entries of a menu) share their path of block
 tags.  For each path of a page this adds up how much text and how much punctuation its nodes
-hold, fuses both ratios, smooths them over neighbouring nodes, and keeps the paths that stand out.
+hold, fuses both ratios, and smooths them over neighbouring nodes.  The paths that stand out show
+which element holds the article, and all text in that element stays, however short its blocks are.
 Elements that never hold an article's text by their meaning (menus, forms, adverts, reader
-comments) have no ratio at all.
+comments) have no ratio and are left out everywhere.
 """
 
 from __future__ import annotations
 
 import re
 from html import unescape
+from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,10 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base col embed hr input link meta param source track".split())
 #: Starting one of these ends an open paragraph.
 ASIDE = frozenset("nav footer aside form button select dialog menu".split())
+#: Elements that hold an article with all its parts.
+WHOLE = frozenset(("article", "main"))
+#: Elements that are only a part of the text around them.
+PART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr pre blockquote figure figcaption address details summary".split())
 _ASIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|sidebar|comments?|repl(?:y|ies)|menu|nav\w*|"
     r"breadcrumbs?|header|footer|related|share|social|newsletter|subscribe|popup|modal|login)(?:$|[\s_-])",
@@ -38,27 +45,37 @@ _ASIDE_NAME = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _WHITE = re.compile(r"\s+")
 _PUNCTUATION = re.compile(r"[^\w\s]")
-#: A path stays if its ratio is at least this share of the page's highest.
+#: A path stands out if its ratio is at least this share of the page's highest.
 SHARE = 0.1
 
 
+class Block(NamedTuple):
+    """A block of text, the tags around it, and the numbers of those elements in page order."""
+
+    path: str
+    inside: tuple[int, ...]
+    text: str
+
+
 def _is_aside(tag: str, attributes: str, path: list[str]) -> bool:
     if tag in ASIDE or tag == "header" and "article" not in path:
         return True
     return tag not in ("html", "body", "main", "article") and any(_ASIDE_NAME.search("".join(m)) for m in _NAMES.findall(attributes))
 
 
-def text_nodes(html: str) -> list[tuple[str, str]]:
-    """(path, text) of every block of text in page order, without those of aside elements."""
-    nodes: list[tuple[str, str]] = []
+def text_blocks(html: str) -> tuple[list[Block], list[str]]:
+    """The blocks of text in page order, without those of aside elements, and the tag of every element."""
+    blocks: list[Block] = []
+    tags: list[str] = []
     path: list[str] = []
+    inside: list[int] = []
     aside = 0  # depth at which an aside element began, counted from 1
     block: list[str] = []
 
     def close_block() -> None:
         text = _WHITE.sub(" ", unescape("".join(block))).strip()
         if text and not aside:
-            nodes.append(("/".join(path), text))
+            blocks.append(Block("/".join(path), tuple(inside), text))
         block.clear()
 
     at = 0
@@ -75,34 +92,53 @@ def text_nodes(html: str) -> list[tuple[str, str]]:
             if tag in path:
                 while path.pop() != tag:
                     pass
+                del inside[len(path) :]
         else:
             if path and path[-1] == "p" or tag == "li" and path and path[-1] == "li":
                 path.pop()
+                inside.pop()
             if tag in VOID or found[4].endswith("/"):
                 continue
             path.append(tag)
+            inside.append(len(tags))
+            tags.append(tag)
             if not aside and _is_aside(tag, found[4], path[:-1]):
                 aside = len(path)
         if len(path) < aside:
             aside = 0
     block.append(html[at:])
     close_block()
-    return nodes
+    return blocks, tags
 
 
-def main_text(html: str) -> str:
-    """The blocks of the paths that stand out, joined by a line feed."""
-    nodes = text_nodes(html)
-    if not nodes:
-        return ""
-    _, path = np.unique([p for p, _ in nodes], return_inverse=True)
+def _scores(blocks: list[Block]) -> np.ndarray:
+    """For each block the smoothed ratio of its path."""
+    _, path = np.unique([b.path for b in blocks], return_inverse=True)
     count = np.bincount(path)
-    length = np.bincount(path, [len(t) for _, t in nodes]) / count
-    punctuation = np.bincount(path, [len(_PUNCTUATION.findall(t)) for _, t in nodes]) / count
+    length = np.bincount(path, [len(b.text) for b in blocks]) / count
+    punctuation = np.bincount(path, [len(_PUNCTUATION.findall(b.text)) for b in blocks]) / count
     fused = (length * np.log(np.e + punctuation))[path]
     around = np.pad(fused, 1, mode="edge")
-    smooth = np.bincount(path, 0.25 * around[:-2] + 0.5 * fused + 0.25 * around[2:]) / count
-    return "\n".join(t for (_, t), p in zip(nodes, path) if smooth[p] >= SHARE * smooth.max())
+    return (np.bincount(path, 0.25 * around[:-2] + 0.5 * fused + 0.25 * around[2:]) / count)[path]
+
+
+def _holder(blocks: list[Block], tags: list[str]) -> tuple[int, ...]:
+    """The innermost element around all blocks that stand out, or the outermost article or main around that."""
+    scores = _scores(blocks)
+    around = commonprefix([b.inside for b, score in zip(blocks, scores) if score >= SHARE * scores.max()])
+    while around and tags[around[-1]] in PART:
+        around = around[:-1]
+    whole = (i + 1 for i, element in enumerate(around) if tags[element] in WHOLE)
+    return around[: next(whole, len(around))]
+
+
+def main_text(html: str) -> str:
+    """The blocks of the element that holds the article, joined by a line feed."""
+    blocks, tags = text_blocks(html)
+    if not blocks:
+        return ""
+    holder = _holder(blocks, tags)
+    return "\n".join(b.text for b in blocks if b.inside[: len(holder)] == holder)
 
 
 def extract(html: Column) -> Column:
