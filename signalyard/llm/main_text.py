@@ -5,12 +5,14 @@ tags.  For each path of a page this adds up how much text and how much punctuati
 hold, fuses both ratios, and smooths them over neighbouring nodes.  The paths that stand out show
 which element holds the article, and all text in that element stays, however short its blocks are.
 Elements that never hold an article's text by their meaning (menus, forms, adverts, reader
-comments) have no ratio and are left out everywhere.
+comments) have no ratio and are left out everywhere.  A form, or a word in a name such as
+"share-prices" or "has-sidebar", doesn't tell: what the element holds and where it stands decides.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from os.path import commonprefix
 from typing import NamedTuple
@@ -31,18 +33,26 @@ _MARKUP = re.compile(
 #: Tags inside a block of text; br is white space.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base col embed hr input link meta param source track".split())
-#: Starting one of these ends an open paragraph.
-ASIDE = frozenset("nav footer aside form button select dialog menu".split())
+ASIDE = frozenset("nav footer aside button select dialog menu".split())
 #: Elements that hold an article with all its parts.
 WHOLE = frozenset(("article", "main"))
+LIST = frozenset("ul ol dl table".split())
 #: Elements that are only a part of the text around them.
-PART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr pre blockquote figure figcaption address details summary".split())
+PART = LIST | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd caption thead tbody tfoot tr pre blockquote figure figcaption address details summary".split())
+#: Whole names that only asides have.
 _ASIDE_NAME = re.compile(
+    r"ads?|advert\w*|adsbygoogle|sponsor(?:s|ed)?|sidebar|comments?(?:[-_](?:area|form|list|section|thread))?|cookie[-_](?:banner|consent|notice)|"
+    r"menu|nav(?:bar|igation)?|breadcrumbs?|newsletter|popup|modal|(?:share|social)[-_](?:buttons|icons|links)|related[-_](?:articles|links|posts)",
+    re.IGNORECASE,
+)
+#: Words that asides often have in their names, but other elements too.
+_ASIDE_WORD = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|sidebar|comments?|repl(?:y|ies)|menu|nav\w*|"
-    r"breadcrumbs?|header|footer|related|share|social|newsletter|subscribe|popup|modal|login)(?:$|[\s_-])",
+    r"breadcrumbs?|(?<!article.)(?<!content.)(?<!entry.)(?<!page.)(?<!post.)(?<!story.)header|footer|related|share|social|newsletter|"
+    r"subscribe|popup|modal|login)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _WHITE = re.compile(r"\s+")
 _PUNCTUATION = re.compile(r"[^\w\s]")
 #: A path stands out if its ratio is at least this share of the page's highest.
@@ -57,16 +67,30 @@ class Block(NamedTuple):
     text: str
 
 
-def _is_aside(tag: str, attributes: str, path: list[str]) -> bool:
-    if tag in ASIDE or tag == "header" and "article" not in path:
+def _is_aside(tag: str, attributes: str, path: list[str]) -> bool | None:
+    """Whether an element is an aside; None if that depends on its text and its place."""
+    whole = not WHOLE.isdisjoint(path)
+    if tag in ASIDE or tag == "header" and not whole:
+        return True
+    if tag in ("html", "body", "main", "article"):
+        return False
+    names = [(m[0].lower(), "".join(m[1:])) for m in _NAMES.findall(attributes)]
+    # The id of a heading, or of anything in an article, is a link target named after its subject.
+    text = whole or tag in PART - LIST
+    if any(_ASIDE_NAME.fullmatch(n) for kind, value in names if kind != "id" or not text for n in value.split()):
         return True
-    return tag not in ("html", "body", "main", "article") and any(_ASIDE_NAME.search("".join(m)) for m in _NAMES.findall(attributes))
+    if tag == "form":
+        return None
+    if not text and any(_ASIDE_WORD.search(value) for kind, value in names if kind != "id" or tag != "section"):
+        return None
+    return False
 
 
-def text_blocks(html: str) -> tuple[list[Block], list[str]]:
-    """The blocks of text in page order, without those of aside elements, and the tag of every element."""
+def text_blocks(html: str) -> tuple[list[Block], list[str], set[int]]:
+    """The blocks of text in page order without those of asides, the tag of every element, and the elements that may be asides."""
     blocks: list[Block] = []
     tags: list[str] = []
+    doubtful: set[int] = set()
     path: list[str] = []
     inside: list[int] = []
     aside = 0  # depth at which an aside element began, counted from 1
@@ -102,13 +126,17 @@ def text_blocks(html: str) -> tuple[list[Block], list[str]]:
             path.append(tag)
             inside.append(len(tags))
             tags.append(tag)
-            if not aside and _is_aside(tag, found[4], path[:-1]):
-                aside = len(path)
+            if not aside:
+                is_aside = _is_aside(tag, found[4], path[:-1])
+                if is_aside:
+                    aside = len(path)
+                elif is_aside is None:
+                    doubtful.add(inside[-1])
         if len(path) < aside:
             aside = 0
     block.append(html[at:])
     close_block()
-    return blocks, tags
+    return blocks, tags, doubtful
 
 
 def _scores(blocks: list[Block]) -> np.ndarray:
@@ -122,23 +150,40 @@ def _scores(blocks: list[Block]) -> np.ndarray:
     return (np.bincount(path, 0.25 * around[:-2] + 0.5 * fused + 0.25 * around[2:]) / count)[path]
 
 
-def _holder(blocks: list[Block], tags: list[str]) -> tuple[int, ...]:
-    """The innermost element around all blocks that stand out, or the outermost article or main around that."""
-    scores = _scores(blocks)
-    around = commonprefix([b.inside for b, score in zip(blocks, scores) if score >= SHARE * scores.max()])
+def _around(blocks: list[Block], tags: list[str]) -> tuple[int, ...]:
+    """The innermost element that holds all the blocks and is more than a part of a text."""
+    around = commonprefix([b.inside for b in blocks])
     while around and tags[around[-1]] in PART:
         around = around[:-1]
-    whole = (i + 1 for i, element in enumerate(around) if tags[element] in WHOLE)
-    return around[: next(whole, len(around))]
+    return around
+
+
+def _asides(blocks: list[Block], doubtful: set[int]) -> set[int]:
+    """The doubtful elements that hold less than half of the text, unless there is no text elsewhere."""
+    held = Counter()
+    for block in blocks:
+        for element in doubtful.intersection(block.inside):
+            held[element] += len(block.text)
+    asides = {element for element, size in held.items() if 2 * size < sum(len(b.text) for b in blocks)}
+    return set() if all(not asides.isdisjoint(b.inside) for b in blocks) else asides
 
 
 def main_text(html: str) -> str:
     """The blocks of the element that holds the article, joined by a line feed."""
-    blocks, tags = text_blocks(html)
+    blocks, tags, doubtful = text_blocks(html)
     if not blocks:
         return ""
-    holder = _holder(blocks, tags)
-    return "\n".join(b.text for b in blocks if b.inside[: len(holder)] == holder)
+    asides = _asides(blocks, doubtful)
+    sure = [b for b in blocks if asides.isdisjoint(b.inside)]
+    scores = _scores(sure)
+    # What lies between the paragraphs that stand out most is no aside for a word in its name.
+    core = _around([b for b, score in zip(sure, scores) if score == scores.max()], tags)
+    if core and tags[core[-1]] not in ("html", "body"):
+        asides = {a for a in asides if tags[a] == "form" or not any(a in b.inside and b.inside[: len(core)] == core for b in blocks)}
+    holder = _around([b for b, score in zip(sure, scores) if score >= SHARE * scores.max()], tags)
+    whole = (i + 1 for i, element in enumerate(holder) if tags[element] in WHOLE)
+    holder = holder[: next(whole, len(holder))]
+    return "\n".join(b.text for b in blocks if b.inside[: len(holder)] == holder and asides.isdisjoint(b.inside))
 
 
 def extract(html: Column) -> Column:
