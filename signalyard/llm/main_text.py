@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from signalyard.llm.arrow_text import text_slices
 
 _RAW = "script|style|title|textarea|noscript|template|iframe|svg"
-#: A comment or declaration, an element whose content is not text, or a tag.
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+#: A comment or declaration, an svg without content, an element whose content is not text, or a tag.
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<svg\b{_ATTRIBUTES}/>|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 #: Tags inside a block of text; br is white space.
