@@ -39,14 +39,17 @@ class LanguageModel:
     log_probs: np.ndarray
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text and its probability; UNKNOWN and 0 for texts without a letter."""
+        """The likeliest language of each text and its probability; UNKNOWN and 0 for texts without a letter.
+
+        A model without languages has only UNKNOWN to choose from, so that is certain for texts with a letter.
+        """
+        lettered = np.fromiter((any(map(str.isalpha, t)) for t in texts), bool, len(texts))
         if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            return [UNKNOWN] * len(texts), lettered.astype(np.float64)
         codes, starts = characters([t.lower() for t in texts])
         total = sum(text_sums(self.log_probs[character_buckets(codes, n, BUCKETS)], starts, n) for n in GRAMS)
         best = total.argmax(axis=1)
         sure = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-        lettered = np.fromiter((any(map(str.isalpha, t)) for t in texts), bool, len(texts))
         return [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered)], np.where(lettered, sure, 0.0)
 
 
@@ -92,4 +95,4 @@ def predict(text: Column, model: LanguageModel) -> Column:
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text is in no language: null, empty, or without a letter."""
-    return docs.where(predict(F.col(text_col), model)["lang"] != UNKNOWN)
+    return docs.where(predict(F.col(text_col), model)["score"] > 0)

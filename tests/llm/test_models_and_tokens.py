@@ -122,6 +122,14 @@ def test_languages(spark):
     assert language_id.drop_unidentified(df, model).count() == 1
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_texts_stay_without_known_languages(spark, label):
+    """Only texts without a letter go where no text has a language, or all have the label for unknown ones."""
+    docs = spark.createDataFrame([(i, t, label) for i, t in enumerate(["some text", "\u65e5\u672c", None, "", "12 !?"])], "doc_id long, text string, lang string")
+    kept = language_id.drop_unidentified(docs, language_id.fit(docs))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
 def test_quality(spark):
     """Texts full of marks are bad; the model must find that on texts it has not seen."""
     texts = [(i, made_up("xx", i).replace(" ", "!! " if i % 3 == 0 else " "), int(i % 3 > 0)) for i in range(600)]
