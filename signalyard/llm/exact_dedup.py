@@ -87,6 +87,11 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text an earlier id already has; all columns stay."""
-    gone = duplicate_groups(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("_gone"))
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["_gone"]), "left_anti")
+    """``docs`` without the rows whose text an earlier id already has; all columns stay.
+
+    Rows go by id and text, so another text under the same id, or without one, stays.
+    """
+    copies = duplicate_groups(docs, id_col, text_col).where(~F.col("kept"))
+    gone = copies.select(F.col(id_col).alias("_gone"), F.unhex("text_sha256").alias("_digest"))
+    digest = F.unhex(F.sha2(normalised(docs[text_col]), 256))
+    return docs.join(gone, docs[id_col].eqNullSafe(gone["_gone"]) & (digest == gone["_digest"]), "left_anti")

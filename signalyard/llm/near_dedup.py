@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.llm.arrow_text import text_slices
@@ -252,6 +252,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of every group of near duplicates, the one with the smallest id; all columns stay."""
-    gone = near_duplicates(docs, id_col, text_col).where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone"))
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    """``docs`` with one row of every group of near duplicates, the one with the smallest id; all columns stay.
+
+    Different texts under one id are different documents here.  Rows without an id stay.
+    """
+
+    def key() -> Column:
+        return F.when(docs[id_col].isNotNull(), F.xxhash64(docs[id_col], docs[text_col]))
+
+    keyed = docs.select(key().alias("key"), docs[id_col].alias("id"), docs[text_col].alias("text"))
+    groups = near_duplicates(keyed, "key").where("component_id is not null").select("key", "component_id").distinct()
+    ids = keyed.select("key", "id").distinct()
+    members = groups.join(ids, "key").checkpoint()
+    first = members.groupBy("component_id").agg(F.min(F.struct("id", "key"))["key"].alias("key"))
+    gone = members.select("key").join(first, "key", "left_anti").withColumnRenamed("key", "_gone")
+    return docs.join(gone, key() == gone["_gone"], "left_anti")
