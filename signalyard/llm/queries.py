@@ -17,6 +17,7 @@ from signalyard.llm import (
     near_dedup,
     piece_counts,
     quality,
+    stream_bpe,
     token_store,
 )
 from signalyard.session import new_work_dir
@@ -71,6 +72,18 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def streamed_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded and decoded as a stream, as counts and digests."""
+    spec = stream_bpe.load_merges(_tokenizer("byte_bpe_50k.json"))
+    encoded = _table(spark, data_dir, "documents").select("doc_id", stream_bpe.encode(F.col("text"), spec).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(stream_bpe.decode(F.col("ids"), spec), 256).alias("decoded_sha256"),
+    )
+
+
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids, written to a store in the order of doc_id and read back."""
     folder = new_work_dir(spark, "token-store")
