@@ -34,8 +34,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: by beginning with it; so a text may be cut before each such space.
 _BEFORE_WORD = re.compile(r" (?=\S)")
 
-#: Words in each of the two generations that a worker keeps (about 60 MB each).
-MAX_CACHED = 300_000
+#: Words in each of the two generations that a worker keeps, and the longest of them: about 40 MB a generation.
+MAX_CACHED = 200_000
+MAX_CACHED_CHARS = 48
 
 
 @functools.cache
@@ -115,7 +116,7 @@ class WordIds(dict):
         ids = self.marks.get(piece)
         if ids is None:
             ids = self.encode(piece)
-            if len(self.marks) < MAX_CACHED // 4:
+            if len(self.marks) < MAX_CACHED // 4 and len(piece) <= MAX_CACHED_CHARS:
                 self.marks[piece] = ids
         return ids
 
@@ -132,6 +133,8 @@ class WordIds(dict):
                 ids = (self[first[1:]] if first[1:].isalpha() else self.encode(first)) + b"".join(map(self.encode_mark, others))
                 if "\n" in word:  # the end of one line and the start of the next: hardly ever seen again
                     return ids
+        if len(word) > MAX_CACHED_CHARS:
+            return ids
         if len(self) >= MAX_CACHED:
             self.older = dict(self)
             self.clear()
@@ -139,17 +142,28 @@ class WordIds(dict):
         return ids
 
 
+@functools.lru_cache(maxsize=2)
+def token_bytes(spec: BpeSpec) -> list[bytes]:
+    """The bytes of every token, by id: all that decoding needs."""
+    to_byte = {c: b for b, c in enumerate(byte_characters())}
+    vocab = json.loads(spec.model)["model"]["vocab"]
+    tokens = [b""] * (max(vocab.values()) + 1)
+    for token, i in vocab.items():
+        tokens[i] = bytes(to_byte[c] for c in token)
+    return tokens
+
+
+def decode_ids(ids: bytes, tokens: list[bytes]) -> bytes:
+    """The bytes that the ids stand for.  Decode them as text only as a whole: one character can span tokens."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 class ByteBpe:
     """Encodes texts to ids, as little-endian unsigned 32-bit integers, and back to bytes."""
 
     def __init__(self, spec: BpeSpec):
         self.words = WordIds(spec)
-        to_byte = {c: b for b, c in enumerate(byte_characters())}
-        vocab = Tokenizer.from_str(spec.model).get_vocab()
-        self.tokens = [b""] * (max(vocab.values()) + 1)
-        for token, i in vocab.items():
-            self.tokens[i] = bytes(to_byte[c] for c in token)
-        self.lengths = np.array([len(t) for t in self.tokens], np.int64)
+        self.tokens = token_bytes(spec)
 
     def encode(self, text: str) -> bytes:
         try:
@@ -163,15 +177,14 @@ class ByteBpe:
         return b"".join(itertools.chain(start, map(self.words.__getitem__, itertools.islice(words, 1, None))))
 
     def decode(self, ids: bytes) -> bytes:
-        """The bytes that the ids stand for.  Decode them as text only as a whole: one character can span tokens."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return decode_ids(ids, self.tokens)
 
     def spans(self, text: str, ids: bytes) -> np.ndarray:
         """(start, end) of each token in characters of the text.
 
         A token that holds part of a character covers that whole character, so neighbours may overlap.
         """
-        ends = np.cumsum(self.lengths[np.frombuffer(ids, "<u4")])
+        ends = np.cumsum([len(self.tokens[i]) for i in np.frombuffer(ids, "<u4").tolist()], dtype=np.int64)
         starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
         leads = (np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80
         character = np.cumsum(leads) - 1  # of each byte
@@ -189,7 +202,8 @@ def encode(text: Column, spec: BpeSpec) -> Column:
 
     @F.arrow_udf("binary")
     def ids_of(texts: pa.Array) -> pa.Array:
-        return pa.array([worker_bpe(spec).encode(t) for part in text_slices(texts) for t in part], pa.binary())
+        encoded = worker_bpe(spec).encode  # once per batch: the look-up compares whole vocabularies
+        return pa.array([encoded(t) for part in text_slices(texts) for t in part], pa.binary())
 
     # Marked so that the plan evaluates it once, however often its result is used further up.
     return ids_of.asNondeterministic()(text)
@@ -200,18 +214,36 @@ def decode(ids: Column, spec: BpeSpec) -> Column:
 
     @F.arrow_udf("binary")
     def bytes_of(batch: pa.Array) -> pa.Array:
-        return pa.array([worker_bpe(spec).decode(ids.as_py() or b"") for ids in batch], pa.binary())
+        tokens = token_bytes(spec)
+        return pa.array([decode_ids(ids.as_py() or b"", tokens) for ids in batch], pa.binary())
 
     return bytes_of(ids)
 
 
+def round_trip(text: Column, spec: BpeSpec) -> Column:
+    """``ids`` as :func:`encode` gives them, and ``decoded``, the bytes that they stand for.
+
+    One step does both, so that no second set of Python workers has to run beside the first.
+    """
+
+    @F.arrow_udf("struct<ids:binary,decoded:binary>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        bpe = worker_bpe(spec)
+        ids = [bpe.encode(t) for part in text_slices(texts) for t in part]
+        decoded = pa.array([bpe.decode(i) for i in ids], pa.binary())
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
+
+    return there_and_back.asNondeterministic()(text)
+
+
 def token_spans(text: Column, ids: Column, spec: BpeSpec) -> Column:
     """Array of (start, end): the characters of the text that each id covers."""
 
     @F.arrow_udf("array<struct<start:int,end:int>>")
     def spans_of(texts: pa.Array, batch: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        rows = (worker_bpe(spec).spans(t.as_py() or "", i.as_py() or b"") for t, i in zip(texts, batch))
+        bpe = worker_bpe(spec)
+        rows = (bpe.spans(t.as_py() or "", i.as_py() or b"") for t, i in zip(texts, batch))
         return pa.array([[{"start": a, "end": b} for a, b in spans.tolist()] for spans in rows], kind)
 
     return spans_of(text, ids)

@@ -61,10 +61,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as counts and digests."""
     spec = byte_bpe.spec_from_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken"))
-    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = docs.select("doc_id", byte_bpe.encode(F.col("text"), spec).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), spec).alias("decoded"))
-    return decoded.select(
+    tripped = _table(spark, data_dir, "documents").select("doc_id", byte_bpe.round_trip(F.col("text"), spec).alias("trip"))
+    return tripped.select("doc_id", "trip.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -75,12 +73,12 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def streamed_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded as a stream, as counts and digests."""
     spec = stream_bpe.load_merges(_tokenizer("byte_bpe_50k.json"))
-    encoded = _table(spark, data_dir, "documents").select("doc_id", stream_bpe.encode(F.col("text"), spec).alias("ids"))
-    return encoded.select(
+    tripped = _table(spark, data_dir, "documents").select("doc_id", stream_bpe.round_trip(F.col("text"), spec).alias("trip"))
+    return tripped.select("doc_id", "trip.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(stream_bpe.decode(F.col("ids"), spec), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -31,7 +31,7 @@ CHUNK = 1 << 14
 STEP = 128
 #: The longest pieces that are kept with their ids, and how many.
 CACHED_CHARS = 48
-MAX_CACHED = 300_000
+MAX_CACHED = 250_000
 #: Ids that are decoded at a time.
 DECODED_IDS = 4096
 
@@ -193,3 +193,20 @@ def decode(ids: Column, spec: MergeList) -> Column:
         return pa.array(["".join(decode_stream(np.frombuffer(i.as_py() or b"", "<u4"), tokens)) for i in batch], pa.string())
 
     return text_of(ids)
+
+
+def round_trip(text: Column, spec: MergeList) -> Column:
+    """``ids`` as :func:`encode` gives them, and ``decoded``, the text that they stand for.
+
+    One step does both, so that no second set of Python workers has to run beside the first.
+    """
+    tokens = spec.tokens
+
+    @F.arrow_udf("struct<ids:binary,decoded:string>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(spec)
+        ids = [encoder.encode(t) for part in text_slices(texts) for t in part]
+        decoded = pa.array(["".join(decode_stream(np.frombuffer(i, "<u4"), tokens)) for i in ids], pa.string())
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
+
+    return there_and_back.asNondeterministic()(text)

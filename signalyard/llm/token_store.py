@@ -149,13 +149,13 @@ def write_store(
     width = 2 if max(end_id, vocabulary_size(spec) - 1) < 1 << 16 else 4
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done, shard = [], None
+        done, shard, encode = [], None, worker_bpe(spec).encode
         for batch in batches:
             keys = iter(batch["key"].to_pylist())
             for part in text_slices(batch["text"]):
                 for text in part:
                     shard = shard or _ShardWriter(folder, width)
-                    shard.add(next(keys), np.frombuffer(worker_bpe(spec).encode(text) + end, "<u4"))
+                    shard.add(next(keys), np.frombuffer(encode(text) + end, "<u4"))
                     if shard.tokens >= shard_tokens:
                         done.append(shard.close())
                         shard = None
