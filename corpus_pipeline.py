@@ -42,8 +42,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document (4 little-endian bytes each), and whether they decode to its text."""
     spec = byte_bpe.spec_from_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = docs.withColumn("ids", byte_bpe.encode(F.col("text"), spec))
-    return encoded.withColumn("decoded", byte_bpe.decode(F.col("ids"), spec)).select(
+    return docs.withColumn("trip", byte_bpe.round_trip(F.col("text"), spec)).select("*", "trip.*").select(
         "doc_id",
         "lang",
         "source",
