@@ -5,7 +5,7 @@ tags.  For each path of a page this adds up how much text and how much punctuati
 hold, fuses both ratios, and smooths them over neighbouring nodes.  The paths that stand out show
 which element holds the article, and all text in that element stays, however short its blocks are.
 Elements that never hold an article's text by their meaning (menus, forms, adverts, reader
-comments) have no ratio and are left out everywhere.  A form, or a word in a name such as
+comments) have no ratio and are left out everywhere.  So are lists of mere links around the text.  A form, or a word in a name such as
 "share-prices" or "has-sidebar", doesn't tell: what the element holds and where it stands decides.
 """
 
@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from signalyard.llm.arrow_text import text_slices
 
 _RAW = "script|style|title|textarea|noscript|template|iframe|svg"
-_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+#: Neither part gives back what it took, and a new tag ends an open one, so broken markup is read in one pass.
+_ATTRIBUTES = r"(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+"
 #: A comment or declaration, an svg without content, an element whose content is not text, or a tag.
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<svg\b{_ATTRIBUTES}/>|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<svg\b{_ATTRIBUTES}(?<=/)>|<({_RAW})\b{_ATTRIBUTES}>.*?(?:</\1\s*+>|\Z)|"
+    rf"<(/?)([a-z][^\s/<>]*+)({_ATTRIBUTES})>|<[!?/][^<>]*+>",
     re.IGNORECASE | re.DOTALL,
 )
 #: Tags inside a block of text; br is white space.
@@ -42,8 +44,12 @@ LIST = frozenset("ul ol dl table".split())
 PART = LIST | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd caption thead tbody tfoot tr pre blockquote figure figcaption address details summary".split())
 #: Whole names that only asides have.
 _ASIDE_NAME = re.compile(
-    r"ads?|advert\w*|adsbygoogle|sponsor(?:s|ed)?|sidebar|comments?(?:[-_](?:area|form|list|section|thread))?|cookie[-_](?:banner|consent|notice)|"
-    r"menu|nav(?:bar|igation)?|breadcrumbs?|newsletter|popup|modal|(?:share|social)[-_](?:buttons|icons|links)|related[-_](?:articles|links|posts)",
+    r"(?:google[-_])?ads?(?:[-_](?:area|banner|block|box|container|label|slot|space|unit|wrapper))?|advert\w*|adsbygoogle|sponsor(?:s|ed)?(?:[-_]content)?|"
+    r"promos?(?:[-_](?:banner|block|box))?|sidebar|disqus(?:[-_]thread)?|"
+    r"(?:(?:article|post|reader|user)[-_])?comments?(?:[-_](?:area|author|body|content|form|item|list|section|text|thread|wrapper))?|"
+    r"cookie[-_](?:banner|bar|consent|message|notice|popup)|menu|nav(?:bar|igation)?|breadcrumbs?|popup|modal|"
+    r"(?:newsletter|subscribe|subscription)(?:[-_](?:box|form|sign-?up|widget))?|(?:site[-_]notice|notice[-_]bar)|"
+    r"(?:share|social)[-_](?:buttons|icons|links)|related[-_](?:articles|links|posts)",
     re.IGNORECASE,
 )
 #: Words that asides often have in their names, but other elements too.
@@ -54,6 +60,7 @@ _ASIDE_WORD = re.compile(
     re.IGNORECASE,
 )
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_WORD = re.compile(r"\w")
 _WHITE = re.compile(r"\s+")
 _PUNCTUATION = re.compile(r"[^\w\s]")
 #: A path stands out if its ratio is at least this share of the page's highest.
@@ -66,6 +73,7 @@ class Block(NamedTuple):
     path: str
     inside: tuple[int, ...]
     text: str
+    linked: bool  # all of the text is in links
 
 
 def _is_aside(tag: str, attributes: str, path: list[str]) -> bool | None:
@@ -96,21 +104,32 @@ def text_blocks(html: str) -> tuple[list[Block], list[str], set[int]]:
     inside: list[int] = []
     aside = 0  # depth at which an aside element began, counted from 1
     block: list[str] = []
+    in_link = False
+    outside_links = False  # whether the block has words outside of links
+
+    def add(text: str) -> None:
+        nonlocal outside_links
+        block.append(text)
+        outside_links = outside_links or not in_link and _WORD.search(text) is not None
 
     def close_block() -> None:
+        nonlocal outside_links
         text = _WHITE.sub(" ", unescape("".join(block))).strip()
         if text and not aside:
-            blocks.append(Block("/".join(path), tuple(inside), text))
+            blocks.append(Block("/".join(path), tuple(inside), text, not outside_links))
         block.clear()
+        outside_links = False
 
     at = 0
     for found in _MARKUP.finditer(html):
-        block.append(html[at : found.start()])
+        add(html[at : found.start()])
         at = found.end()
         tag = (found[3] or "").lower()
         if not tag or tag in INLINE:
             if tag == "br":
                 block.append(" ")
+            elif tag == "a":
+                in_link = not found[2]
             continue
         close_block()
         if found[2]:
@@ -135,7 +154,7 @@ def text_blocks(html: str) -> tuple[list[Block], list[str], set[int]]:
                     doubtful.add(inside[-1])
         if len(path) < aside:
             aside = 0
-    block.append(html[at:])
+    add(html[at:])
     close_block()
     return blocks, tags, doubtful
 
@@ -169,6 +188,15 @@ def _asides(blocks: list[Block], doubtful: set[int]) -> set[int]:
     return set() if all(not asides.isdisjoint(b.inside) for b in blocks) else asides
 
 
+def _without_menus(blocks: list[Block], prose: set[str], tags: list[str]) -> list[Block]:
+    """The blocks without lists and tables of mere links before the first and after the last block of the paths in ``prose``."""
+    places = [i for i, b in enumerate(blocks) if b.path in prose and not b.linked]
+    if not places:
+        return blocks
+    menu = [b.linked and any(tags[element] in LIST for element in b.inside) for b in blocks]
+    return [b for i, b in enumerate(blocks) if not menu[i] or places[0] < i < places[-1]]
+
+
 def main_text(html: str) -> str:
     """The blocks of the element that holds the article, joined by a line feed."""
     blocks, tags, doubtful = text_blocks(html)
@@ -184,7 +212,10 @@ def main_text(html: str) -> str:
     holder = _around([b for b, score in zip(sure, scores) if score >= SHARE * scores.max()], tags)
     whole = (i + 1 for i, element in enumerate(holder) if tags[element] in WHOLE)
     holder = holder[: next(whole, len(holder))]
-    return "\n".join(b.text for b in blocks if b.inside[: len(holder)] == holder and asides.isdisjoint(b.inside))
+    kept = [b for b in blocks if b.inside[: len(holder)] == holder and asides.isdisjoint(b.inside)]
+    if not any(tags[element] in WHOLE for element in holder):
+        kept = _without_menus(kept, {b.path for b, score in zip(sure, scores) if score == scores.max()}, tags)
+    return "\n".join(b.text for b in kept)
 
 
 def extract(html: Column) -> Column:

@@ -22,7 +22,9 @@ from signalyard.llm.byte_bpe import byte_characters
 END = "</w>"
 #: The vocabulary's own split of lower-case text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+#: How many counts a worker keeps, and the longest text between two spaces that it keeps one for.
 MAX_CACHED = 500_000
+MAX_CACHED_CHARS = 48
 
 
 class LongestMatch:
@@ -71,10 +73,11 @@ class LongestMatch:
         return total if node == 0 else 1
 
 
-class WordPieces:
-    """Token counts of texts.  Counts of words seen before are kept, up to MAX_CACHED of them."""
+class WordPieces(dict):
+    """Token counts of texts.  As a dictionary it has the counts of what stood between two spaces before."""
 
     def __init__(self, vocab: tuple[str, ...]):
+        super().__init__()
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         tokens = []
         for token in vocab:
@@ -84,7 +87,14 @@ class WordPieces:
             tokens.append(symbols)
         self.automaton = LongestMatch(tokens)
         self.find_words = regex.compile(WORDS).findall
-        self.counts: dict[str, int] = {}
+
+    def __missing__(self, chunk: str) -> int:
+        total = self._count_new(chunk)
+        if len(chunk) <= MAX_CACHED_CHARS:
+            if len(self) >= MAX_CACHED:
+                self.clear()
+            self[chunk] = total
+        return total
 
     def _count_new(self, chunk: str) -> int:
         """Tokens of text between two spaces."""
@@ -96,13 +106,7 @@ class WordPieces:
         return total
 
     def count(self, text: str) -> int:
-        chunks = text.split(" ")
-        if len(self.counts) > MAX_CACHED:
-            self.counts.clear()
-        for chunk in {*chunks}:
-            if chunk not in self.counts:
-                self.counts[chunk] = self._count_new(chunk)
-        return sum(map(self.counts.__getitem__, chunks))
+        return sum(map(self.__getitem__, text.split(" ")))
 
 
 @functools.lru_cache(maxsize=2)
