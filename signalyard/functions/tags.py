@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The post dump's date layout: zoneless, millisecond precision (read as UTC).
 POST_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
-_POST_DATE_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]{3}$"
+_POST_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
 
 def split_tags(tags: Column) -> Column:
@@ -47,4 +47,4 @@ def other_tags(tags: Column, topic: Column | str) -> Column:
 
 def integer_text(text: Column) -> Column:
     """True when the text is a plain decimal integer (optional sign, digits only)."""
-    return text.rlike("^[+-]?[0-9]+$")
+    return text.rlike(r"\A[+-]?[0-9]+\z")

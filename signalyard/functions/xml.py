@@ -13,7 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WS = r"[ \t\r\n]"
-_NAME = "[A-Za-z_:][-A-Za-z0-9_:.]*+"
+# The characters that XML lets a name begin with, and those that may follow.
+_NAME_START = (
+    r"A-Za-z_:\xC0-\xD6\xD8-\xF6\xF8-\x{2FF}\x{370}-\x{37D}\x{37F}-\x{1FFF}\x{200C}\x{200D}\x{2070}-\x{218F}"
+    r"\x{2C00}-\x{2FEF}\x{3001}-\x{D7FF}\x{F900}-\x{FDCF}\x{FDF0}-\x{FFFD}\x{10000}-\x{EFFFF}"
+)
+_NAME = rf"[{_NAME_START}][-{_NAME_START}0-9.\xB7\x{{300}}-\x{{36F}}\x{{203F}}\x{{2040}}]*+"
 # Control characters that XML allows nowhere.  Listed one by one, Java tests them with one table lookup.
 _CONTROLS = "".join(f"\\x{code:02X}" for code in range(32) if code not in (9, 10, 13))
 _ATTRIBUTE = f"{_WS}++{_NAME}{_WS}*+={_WS}*+(?:\"[^\"<{_CONTROLS}]*+\"|'[^'<{_CONTROLS}]*+')"

@@ -8,12 +8,13 @@ partition of a hot repository.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions import json_checks as J
 from signalyard.functions.emotions import emotion_labels
 from signalyard.operators.messages import Field, decode_json_messages
+from signalyard.operators.ranking import rank_in_groups
 
 EVENT_COLUMNS = [
     "id",
@@ -138,3 +139,18 @@ def batch_counts(events: DataFrame, keys: list[str], interval_ms: int = 2000) ->
         events.groupBy(batch_start(F.col("timestamp"), interval_ms).alias("batch_start"), *keys)
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def trending_repositories(events: DataFrame, interval_ms: int = 3_600_000) -> DataFrame:
+    """``hour, repo_name, users, events, rank, prev_rank``: repositories by the people active on them, hour by hour.
+
+    ``events`` counts event ids, so an event published twice within the hour counts once.  Ranks go by
+    users, then events, then name; ``prev_rank`` is that of the hour directly before.
+    """
+    hours = events.groupBy(batch_start(F.col("timestamp"), interval_ms).alias("hour"), "repo_name").agg(
+        F.count_distinct("user_id").alias("users"), F.count_distinct("id").alias("events")
+    )
+    ranked = rank_in_groups(hours, "hour", [F.desc("users"), F.desc("events"), F.asc("repo_name")])
+    by_hour = Window.partitionBy("repo_name").orderBy("hour")
+    directly = F.unix_millis("hour") - F.unix_millis(F.lag("hour").over(by_hour)) == interval_ms
+    return ranked.withColumn("prev_rank", F.when(directly, F.lag("rank").over(by_hour)))

@@ -9,7 +9,7 @@ task and window, not a hot shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions import json_checks as J
@@ -163,6 +163,35 @@ def duplicate_deliveries(events: DataFrame) -> DataFrame:
     )
 
 
+def longest_silence(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+    """``client, last_ts, silence_start, silence_end, silence_ms``: each client's longest time between two events.
+
+    The earliest counts where several are equally long; clients with a single time have none.  A
+    client's times are summed up per ``bucket_ms``: first, last and longest silence.  Only these
+    summaries, far fewer for a busy client than its events, are then put in order to add the silences
+    between buckets.
+    """
+    ms = F.unix_millis("ts")
+    times = events.select("client", F.floor(ms / bucket_ms).alias("bucket"), ms.alias("at")).distinct()
+
+    def silence(start: Column, end: Column) -> Column:  # ordered by length, then the earlier first
+        return F.when(start.isNotNull(), F.struct((end - start).alias("length"), (-start).alias("before")))
+
+    within = Window.partitionBy("client", "bucket").orderBy("at")
+    inside = times.withColumn("silence", silence(F.lag("at").over(within), F.col("at")))
+    buckets = inside.groupBy("client", "bucket").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.max("silence").alias("silence"))
+    across = silence(F.lag("last").over(Window.partitionBy("client").orderBy("bucket")), F.col("first"))
+    longest = buckets.withColumn("silence", F.greatest("silence", across)).groupBy("client").agg(F.max("last").alias("last"), F.max("silence").alias("silence"))
+    start, length = -F.col("silence.before"), F.col("silence.length")
+    return longest.select(
+        "client",
+        F.timestamp_millis("last").alias("last_ts"),
+        F.timestamp_millis(start).alias("silence_start"),
+        F.timestamp_millis(start + length).alias("silence_end"),
+        length.alias("silence_ms"),
+    )
+
+
 def alert_episodes(alerts: DataFrame, window_ms: int = 5000) -> DataFrame:
     """Merge a source's alerts in back-to-back windows into episodes.
 
@@ -170,8 +199,6 @@ def alert_episodes(alerts: DataFrame, window_ms: int = 5000) -> DataFrame:
     whose ends are ``window_ms`` apart.  Alerts are few (one row per alerting source and
     window), so the per-source window over them is small.
     """
-    from pyspark.sql import Window
-
     by_time = Window.partitionBy("source").orderBy("ts")
     ms = F.unix_millis("ts")
     starts = F.coalesce((ms - F.lag(ms).over(by_time)) != window_ms, F.lit(True)).cast("int")

@@ -24,7 +24,7 @@ from signalyard.functions.xml import (
     decoded_values,
     is_single_element,
 )
-from signalyard.operators.ranking import global_rank, top_k, top_k_per_group
+from signalyard.operators.ranking import global_rank, rank_in_groups, top_k, top_k_per_group
 
 POST_COLUMNS = [
     "line_no",
@@ -40,6 +40,7 @@ POST_COLUMNS = [
 ]
 
 QUESTION = 1
+ANSWER = 2
 
 
 def _int_or_null(text: Column, type_name: str) -> Column:
@@ -62,8 +63,10 @@ def parse_post_lines(lines: DataFrame, marker: str = "row", with_text: bool = Tr
     complete ``<row .../>`` element), ``bad_id``, ``bad_type`` or ``bad_date``.  Lines without
     the marker (headers, root tags, blank lines) are skipped before any parsing.  With
     ``with_text=False`` title and body are not decoded (they come back null), which saves the
-    work for analytics that only need ids, dates and tags.
+    work for analytics that only need ids, dates and tags.  Lines of plain files have no ``line_no``; it is then null.
     """
+    if "line_no" not in lines.columns:
+        lines = lines.withColumn("line_no", F.lit(None).cast("bigint"))
     wanted = ["Id", "PostTypeId", "CreationDate", "ParentId", "Score", "OwnerUserId", "Tags"]
     if with_text:
         wanted += ["Title", "Body"]
@@ -292,3 +295,38 @@ def cotag_lift(posts: DataFrame, topic: str) -> DataFrame:
             "lift", (F.col("both") / F.col("topic_questions")) / (F.col("tag_questions") / F.col("questions"))
         )
     )
+
+
+def topic_experts(posts: DataFrame, topic: str) -> DataFrame:
+    """``owner_user_id, answers, questions, score`` of everyone who answered the topic's questions.
+
+    Repeated posts count once, by their id: with the highest score that the person's copies have.
+    """
+    asked = topic_questions(posts, topic).select(F.col("id").alias("parent_id")).distinct()
+    answers = posts.where((F.col("post_type_id") == ANSWER) & F.col("owner_user_id").isNotNull()).join(asked, "parent_id", "left_semi")
+    # Counted per person and answer or question first, so that one person's many answers spread.
+    scores = answers.groupBy("owner_user_id", "id").agg(F.max(F.coalesce("score", F.lit(0))).alias("score"))
+    earned = scores.groupBy("owner_user_id").agg(F.count(F.lit(1)).alias("answers"), F.sum("score").alias("score"))
+    parents = answers.select("owner_user_id", "parent_id").distinct().groupBy("owner_user_id").agg(F.count(F.lit(1)).alias("questions"))
+    return earned.join(parents, "owner_user_id").select("owner_user_id", "answers", "questions", "score")
+
+
+def topic_answer_times(posts: DataFrame, topic: str) -> DataFrame:
+    """``month, questions, answered, answers, median_wait_s`` of the topic's questions.
+
+    A question waits from its date to that of its earliest answer.  Posts that are equal in id, type,
+    parent, date and tags count once.  The median is exact: waits are ranked within their month.
+    """
+    distinct = posts.select("id", "post_type_id", "parent_id", "creation_date", "tags").distinct()
+    answers = distinct.where((F.col("post_type_id") == ANSWER) & F.col("parent_id").isNotNull())
+    first = answers.groupBy(F.col("parent_id").alias("id")).agg(F.count(F.lit(1)).alias("answers"), F.min("creation_date").alias("first"))
+    asked = topic_questions(distinct, topic).join(first, "id", "left")
+    wait = F.unix_millis("first") - F.unix_millis("creation_date")
+    waits = asked.select(month_key(F.col("creation_date")).alias("month"), "answers", wait.alias("wait"))
+    months = waits.groupBy("month").agg(
+        F.count(F.lit(1)).alias("questions"), F.count("wait").alias("answered"), F.coalesce(F.sum("answers"), F.lit(0)).alias("answers")
+    )
+    ranked = rank_in_groups(waits.where("wait is not null").select("month", "wait"), "month", [F.col("wait")])
+    middle = F.col("rank").isin(F.expr("(answered + 1) div 2"), F.expr("answered div 2 + 1"))
+    medians = ranked.join(months.select("month", "answered"), "month").where(middle).groupBy("month").agg((F.avg("wait") / 1000).alias("median_wait_s"))
+    return months.join(medians, "month", "left")

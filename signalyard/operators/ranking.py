@@ -44,6 +44,27 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     )
 
 
+def rank_in_groups(df: DataFrame, group: str, order: list[Column], name: str = "rank") -> DataFrame:
+    """Number the rows of every group 1..n in ``order`` (total within a group); groups are not null.
+
+    Like :func:`global_rank`, with rows sorted by group first: a group of any size spreads over as many
+    tasks as it needs.  Only groups that reach into a further partition need an offset there, at most one
+    a partition, so the offsets are safe to broadcast.
+    """
+    checkpoint_root(df.sparkSession)
+    parts = cluster_cores(df.sparkSession)
+    ranged = df.repartitionByRange(parts, F.col(group), *order).withColumn(_PID, F.spark_partition_id()).checkpoint()
+    local = ranged.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_PID, group).orderBy(*order)))
+    earlier = F.sum("__n").over(Window.partitionBy(group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))
+    counts = ranged.groupBy(_PID, group).agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select(_PID, group, earlier.alias("__offset")).where("__offset is not null")
+    return (
+        local.join(F.broadcast(offsets), [_PID, group], "left")
+        .withColumn(name, (F.col(_LOCAL) + F.coalesce("__offset", F.lit(0))).cast("int"))
+        .drop(_PID, _LOCAL, "__offset")
+    )
+
+
 def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` (total), numbered 1..k."""
     head = df.orderBy(*order).limit(k)

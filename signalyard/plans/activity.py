@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.operators import activity as A
 from signalyard.operators.windows import sliding_counts
-from signalyard.session import cluster_cores
-from signalyard.sources.tables import ACTIVITY_MESSAGES, REPOSITORIES, read_table, read_topic
+from signalyard.session import cluster_cores, new_work_dir
+from signalyard.sources.tables import ACTIVITY_DELIVERIES, ACTIVITY_MESSAGES, REPOSITORIES, read_table, read_topic
+from signalyard.streaming.batches import BatchOutputs, replay_deliveries
+from signalyard.streaming.current_languages import language_counts, start_current_languages
+from signalyard.streaming.type_windows import start_type_counts, type_windows
 
 REPO_PREFIX = "https://code.example.net/"
 BATCH_MS = 2000
@@ -17,6 +22,7 @@ TYPE_WINDOW_S = 20
 EMOTION_WINDOW_S = 60
 LANGUAGE_WINDOW_S = 180
 HOUR_WINDOW_S = 3600
+LATENESS = "10 minutes"
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +139,13 @@ def event_time_type_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return sliding_counts(events, F.col("event_time"), ["event_type"], TYPE_WINDOW_S, SLIDE_S)
 
 
+def trending_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour's repositories by the people active on them, with the rank of the hour before."""
+    return A.trending_repositories(_events(spark, data_dir)).select("hour", "repo_name", "users", "events", "rank", "prev_rank")
+
+
 def activity_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded events appended to a fresh Avro archive, read back whole."""
-    from signalyard.session import new_work_dir
     from signalyard.sources.avro_archive import append_events, read_events
 
     path = new_work_dir(spark, "activity_archive")
@@ -145,7 +155,6 @@ def activity_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole streaming job over the topic archive: decoded, enriched, windowed, snapshotted."""
-    from signalyard.session import new_work_dir
     from signalyard.streaming.common import topic_archive_stream
     from signalyard.streaming.language_trends import TrendPaths, run_language_trends
 
@@ -163,3 +172,33 @@ def language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         slide_s=SLIDE_S,
         state_partitions=cluster_cores(spark),
     )
+
+
+def _replay(spark: SparkSession, data_dir: str, inbox: str, start: Callable[[DataFrame], object]) -> None:
+    """Let a job that ``start`` starts on a stream of messages handle the activity deliveries one by one."""
+    rows = read_table(spark, data_dir, ACTIVITY_DELIVERIES)
+    replay_deliveries(rows, inbox, lambda s: start(s.withColumn("timestamp", F.col("timestamp").cast("timestamp"))))
+
+
+def stream_type_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding 20 s counts by event type from a stream restarted after every delivery; late by over 10 minutes may be dropped."""
+    folder = new_work_dir(spark, "stream_type_window")
+    panes, checkpoint = f"{folder}/panes", f"{folder}/checkpoint"
+
+    def start(messages: DataFrame):
+        return start_type_counts(messages, panes, checkpoint, SLIDE_S, LATENESS, {"availableNow": True}, cluster_cores(spark))
+
+    _replay(spark, data_dir, f"{folder}/inbox", start)
+    return type_windows(spark, panes, TYPE_WINDOW_S, SLIDE_S)
+
+
+def current_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per delivery and language, each with the lookup as the deliveries before it left it."""
+    folder = new_work_dir(spark, "current_language_counts")
+    outputs, repos = BatchOutputs(f"{folder}/job"), _repos(spark, data_dir)
+
+    def start(messages: DataFrame):
+        return start_current_languages(messages, repos, outputs, f"{folder}/checkpoint", REPO_PREFIX, {"availableNow": True})
+
+    _replay(spark, data_dir, f"{folder}/inbox", start)
+    return language_counts(spark, outputs)

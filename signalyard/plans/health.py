@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-import time
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalyard.operators import health as H
 from signalyard.operators import offsets as O
 from signalyard.schemas import STORED_EVENT
-from signalyard.session import cluster_cores, new_work_dir
-from signalyard.sources.stores import append_alerts, insert_absent, read_alerts, read_folder
-from signalyard.sources.tables import EVENT_STORE, HEALTH_MESSAGES, read_table, read_topic
+from signalyard.session import new_work_dir
+from signalyard.sources.stores import insert_absent, read_folder
+from signalyard.sources.tables import EVENT_STORE, HEALTH_DELIVERIES, HEALTH_MESSAGES, read_table, read_topic
+from signalyard.streaming.batches import replay_deliveries
+from signalyard.streaming.common import run_to_end, topic_archive_stream
+from signalyard.streaming.health_ingest import (
+    IngestPaths,
+    current_alerts,
+    quarantined,
+    run_ingest,
+    start_alerts_query,
+    stored,
+    stored_alert_versions,
+)
 
 ALERT_WINDOW = "5 seconds"
 ALERT_THRESHOLD = 10
@@ -59,10 +68,27 @@ def _alerts(spark: SparkSession, data_dir: str, time_col: str) -> DataFrame:
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts on arrival-time windows, written to an alert store keyed by (source, ts) and read back."""
-    path = new_work_dir(spark, "alerts")
-    append_alerts(_alerts(spark, data_dir, "timestamp"), path, version=time.time_ns())
-    return read_alerts(spark, path)
+    """Alerts on arrival-time windows: the alert job run over the topic as a stream, and its store read back."""
+    schema = read_table(spark, data_dir, HEALTH_MESSAGES).schema
+    messages = topic_archive_stream(spark, data_dir, schema, glob=f"{HEALTH_MESSAGES}.parquet")
+    paths = IngestPaths(new_work_dir(spark, "alerts"))
+    run_to_end(start_alerts_query(messages, paths, ALERT_WINDOW, ALERT_THRESHOLD, ALERT_TOPIC, {"availableNow": True}))
+    return current_alerts(spark, paths)
+
+
+def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every alert while its window gained events, from a job restarted after each delivery."""
+    folder = new_work_dir(spark, "alert_history")
+    paths = IngestPaths(f"{folder}/job")
+
+    def start(rows: DataFrame):
+        messages = rows.withColumn("timestamp", F.col("timestamp").cast("timestamp"))
+        return start_alerts_query(messages, paths, ALERT_WINDOW, ALERT_THRESHOLD, ALERT_TOPIC, {"availableNow": True})
+
+    replay_deliveries(read_table(spark, data_dir, HEALTH_DELIVERIES), f"{folder}/inbox", start)
+    last = F.max("delivery").over(Window.partitionBy("source", "ts"))
+    versions = stored_alert_versions(spark, paths).withColumn("current", F.col("delivery") == last)
+    return versions.select("source", "ts", "delivery", "event_count", "current")
 
 
 def event_time_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,10 +132,8 @@ def latest_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health topic from each partition's resume offset on, one row per message."""
-    messages = _messages(spark, data_dir).dropDuplicates(["topic", "partition", "offset"])
-    return O.read_from(messages, _resume(spark, data_dir)).select(
-        "partition", "offset", "timestamp", "key", "value"
-    )
+    messages = O.read_from(_messages(spark, data_dir), _resume(spark, data_dir))
+    return messages.dropDuplicates(["topic", "partition", "offset"]).select("partition", "offset", "timestamp", "key", "value")
 
 
 def partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,16 +159,26 @@ def event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.unionByName(delta)
 
 
-def exactly_once_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole health job over the topic archive, continuing the given store; returns the store after it."""
-    from signalyard.streaming.common import topic_archive_stream
-    from signalyard.streaming.health_ingest import IngestPaths, run_ingest
-
+def _ingested(spark: SparkSession, data_dir: str) -> IngestPaths:
+    """The health job run once over the topic archive, continuing the given store."""
     schema = read_table(spark, data_dir, HEALTH_MESSAGES).schema
     stream = topic_archive_stream(spark, data_dir, schema, glob=f"{HEALTH_MESSAGES}.parquet")
     partitions = _messages(spark, data_dir).select("partition").distinct()
     paths = IngestPaths(new_work_dir(spark, "health_ingest"))
-    return run_ingest(
-        spark, stream, partitions, paths, prior=_store(spark, data_dir),
-        state_partitions=cluster_cores(spark),
-    )
+    run_ingest(spark, stream, partitions, paths, prior=_store(spark, data_dir))
+    return paths
+
+
+def exactly_once_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole health job over the topic archive, continuing the given store; returns the store after it."""
+    return stored(spark, _ingested(spark, data_dir), _store(spark, data_dir))
+
+
+def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of the health job: messages after its restart that it could not decode."""
+    return quarantined(spark, _ingested(spark, data_dir))
+
+
+def client_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every client's last event and the longest time without one."""
+    return H.longest_silence(H.valid_events(_decoded(spark, data_dir)))

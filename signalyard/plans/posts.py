@@ -17,6 +17,7 @@ from signalyard.operators.ranking import global_rank
 from signalyard.operators.sampling import bernoulli_sample
 from signalyard.session import new_work_dir
 from signalyard.sources.sinks import write_table, write_tuple_lines
+from signalyard.sources.text_files import read_lines
 from signalyard.sources.tables import DOC_LINES, POST_LINES, read_table
 
 TOPIC = "scala"
@@ -127,6 +128,16 @@ def topic_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.topic_monthly_share(_posts(_lines(spark, data_dir)), TOPIC)
 
 
+def topic_experts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people who answer the topic's questions, with their answers, questions and score."""
+    return P.topic_experts(_posts(_lines(spark, data_dir)), TOPIC)
+
+
+def run_answer_times(spark: SparkSession, paths: str | list[str], topic: str = TOPIC) -> DataFrame:
+    """Per month, how many of the topic's questions get answers and how long the first one takes, from dump files."""
+    return P.topic_answer_times(_posts(read_lines(spark, paths)), topic)
+
+
 def cotag_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more often each tag sits on the topic's questions than on questions overall."""
     return P.cotag_lift(_posts(_lines(spark, data_dir)), TOPIC)

@@ -34,6 +34,14 @@ LANGUAGE_SNAPSHOT = "date bigint, language string, count bigint"
 # A stored health event (key: partition, offset) and an alert (key: source, ts).
 STORED_EVENT = "id bigint, ts timestamp, partition int, offset bigint, source string, client string, health int"
 ALERT = "ts timestamp, source string, event_count bigint"
+WINDOW_COUNT = "window_end timestamp, source string, n bigint"
 
-# Durable feed marks: one row per handled page.
-PAGE_MARK = "feed string, page_seq bigint, page_max bigint"
+# What the feed job found on each page, and the runs of pages it has handled with the highest event id on them.
+HANDLED_PAGE = (
+    "feed string, page_seq bigint, valid boolean, event_count int, error_count int, page_max bigint, "
+    "mark_before bigint, first_new_id bigint, gap bigint, missed bigint"
+)
+PAGE_RUN = "feed string, bucket bigint, first bigint, last bigint, page_max bigint"
+
+# Runs of topic offsets that a job has read.
+OFFSET_RUN = "topic string, partition int, bucket bigint, first bigint, last bigint"

@@ -16,6 +16,10 @@ ACTIVITY_MESSAGES = "activity_messages"
 REPOSITORIES = "repositories"
 HEALTH_MESSAGES = "health_messages"
 EVENT_STORE = "event_store"
+# The same rows numbered by the delivery that brought them, for streams.
+FEED_DELIVERIES = "feed_deliveries"
+ACTIVITY_DELIVERIES = "activity_deliveries"
+HEALTH_DELIVERIES = "health_deliveries"
 
 
 def table_path(data_dir: str, name: str) -> str:

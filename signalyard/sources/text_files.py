@@ -11,5 +11,8 @@ from pyspark.sql import functions as F
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """``path, line``: every line of the given files or folders (local, HDFS or object store)."""
-    return spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    """``path, line``: every line of the given files or folders (local, HDFS or object store).
+
+    Lines end at line feeds; a carriage return before one stays part of its line.
+    """
+    return spark.read.text(paths, lineSep="\n").select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))

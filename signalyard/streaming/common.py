@@ -87,7 +87,7 @@ def kafka_starting_offsets(resume: DataFrame, topic: str) -> str:
     return json.dumps({topic: offsets})
 
 
-def _finished(spark: SparkSession, pattern: str) -> list[str]:
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders matching ``pattern`` whose write finished, through Hadoop's file system."""
     context = spark.sparkContext
     done = context._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
@@ -101,7 +101,7 @@ def saved_at_first_start(table: DataFrame, path: str) -> DataFrame:
     Rows of an interrupted first write stay beside the full ones, so readers must not mind copies.
     """
     spark = table.sparkSession
-    if not _finished(spark, path):
+    if not finished_folders(spark, path):
         table.write.mode("append").parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
@@ -109,7 +109,7 @@ def saved_at_first_start(table: DataFrame, path: str) -> DataFrame:
 def version_base(spark: SparkSession, checkpoint: str, outputs: list[str]) -> int:
     """Version offset for this checkpoint: fixed once, above every version already written."""
     marker = checkpoint.rstrip("/") + "-version-base"
-    if not _finished(spark, marker):
+    if not finished_folders(spark, marker):
         tops = [read_versions(spark, path, f"{VERSION} bigint").agg(F.max(VERSION)).first()[0] for path in outputs]
         base = max([-1, *(top for top in tops if top is not None)]) + 1
         saved_at_first_start(spark.createDataFrame([(base,)], "base bigint"), marker)
@@ -119,13 +119,13 @@ def version_base(spark: SparkSession, checkpoint: str, outputs: list[str]) -> in
 def write_version(df: DataFrame, path: str, version: int) -> None:
     """Write ``df`` as the rows of ``version``, unless an earlier attempt finished that."""
     folder = f"{path.rstrip('/')}/{VERSION}={version}"
-    if not _finished(df.sparkSession, f"{folder}/attempt=*"):
+    if not finished_folders(df.sparkSession, f"{folder}/attempt=*"):
         df.write.parquet(f"{folder}/attempt={uuid.uuid4().hex}")
 
 
 def read_versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of all finished versions, with their ``version`` (empty when there are none)."""
-    folders = _finished(spark, f"{path.rstrip('/')}/{VERSION}=*/attempt=*")
+    folders = finished_folders(spark, f"{path.rstrip('/')}/{VERSION}=*/attempt=*")
     columns = StructType.fromDDL(schema).fieldNames()
     if VERSION not in columns:
         schema, columns = f"{schema}, {VERSION} bigint", [*columns, VERSION]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -12,11 +13,11 @@ from signalyard.operators import activity as A
 from signalyard.plans import activity as QA
 from signalyard.plans import health as QH
 from signalyard.plans import pages as QP
-from signalyard.sources.stores import read_alerts
+from signalyard.streaming.batches import commit_batch
 from signalyard.streaming.common import folder_stream, topic_archive_stream
 from signalyard.streaming.health_ingest import IngestPaths, current_alerts, run_ingest
 from signalyard.streaming.language_trends import TrendPaths, run_language_trends
-from signalyard.streaming.page_ingest import FeedPaths, run_page_ingest
+from signalyard.streaming.page_ingest import FeedPaths, process_pages, published_events, published_messages, run_page_ingest
 
 
 def _norm(row):
@@ -58,7 +59,7 @@ def test_page_ingest_restarts(spark, sf01, tmp_path):
     again = run_page_ingest(spark, folder_stream(spark, inbox, schema), fresh).collect()
     assert Counter(_norm(r) for r in again) == expected
     # The published messages decode back to the same events.
-    topic = spark.read.parquet(paths.topic)
+    topic = published_messages(spark, paths)
     decoded = A.valid_events(A.decode_activity(topic)).select(*A.EVENT_COLUMNS).collect()
     assert Counter(_norm(r) for r in decoded) == Counter(e[2:] for e in expected.elements())
     offsets = topic.groupBy("partition").agg(F.count("*").alias("n"), F.max("offset").alias("top")).collect()
@@ -99,19 +100,17 @@ def test_language_trends_in_two_runs(spark, sf01, tmp_path):
 
 
 def test_replayed_page_batch_changes_nothing(spark, sf01, tmp_path):
-    from signalyard.streaming.page_ingest import process_pages, published_events
-
     paths = FeedPaths(str(tmp_path / "job"))
     batch = spark.read.parquet(f"{sf01}/feed_pages.parquet")
-    process_pages(spark, batch, 3, paths, "activity-events", 4)
-    first = Counter(_norm(r) for r in published_events(spark, paths).collect())
-    topic_rows = spark.read.parquet(paths.topic).count()
-    process_pages(spark, batch, 3, paths, "activity-events", 4)
-    assert Counter(_norm(r) for r in published_events(spark, paths).collect()) == first
-    assert spark.read.parquet(paths.topic).count() == topic_rows
-    # A later batch holding the same pages publishes nothing new.
-    process_pages(spark, batch, 4, paths, "activity-events", 4)
-    assert Counter(_norm(r) for r in published_events(spark, paths).collect()) == first
+    handle = partial(process_pages, paths, "activity-events", 4)
+    commit_batch(paths.outputs, batch, 3, handle)
+    first = Counter(_norm(r) for r in published_events(spark, paths).drop("delivery").collect())
+    topic_rows = published_messages(spark, paths).count()
+    # The same batch again, and a later batch holding the same pages, publish nothing new.
+    for version in (3, 4):
+        commit_batch(paths.outputs, batch, version, handle)
+        assert Counter(_norm(r) for r in published_events(spark, paths).drop("delivery").collect()) == first
+        assert published_messages(spark, paths).count() == topic_rows
 
 
 def test_store_merge_is_idempotent(spark, sf01, tmp_path):
