@@ -53,6 +53,24 @@ def _with_bit(rows: DataFrame, bitmaps: DataFrame, seed: int, slots: int) -> Dat
     )
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(normalised(text), 256))
+
+
+def _marked(rows: DataFrame, bitmaps: DataFrame, slots: int) -> DataFrame:
+    """Rows (with ``digest``) and whether other rows may have the same digest, as ``maybe``."""
+    both = _with_bit(_with_bit(rows, bitmaps, 1, slots), bitmaps, 2, slots)
+    return both.withColumn("maybe", F.col("bit1") & F.col("bit2")).drop("bit1", "bit2")
+
+
+def _digests(docs: DataFrame, id_col: str, text_col: str, slots: int) -> tuple[DataFrame, DataFrame]:
+    """(id, digest, n) of every row, and the filter over them."""
+    checkpoint_root(docs.sparkSession)
+    length = F.length(normalised(F.col(text_col))).alias("n")
+    digests = docs.select(F.col(id_col).alias("id"), _digest(F.col(text_col)).alias("digest"), length).checkpoint()
+    return digests, repeated_slots(digests, slots).checkpoint()
+
+
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int = FILTER_SLOTS) -> DataFrame:
     """For every row: (id, keep_id, group_size, kept, text_sha256).
 
@@ -61,16 +79,13 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     its text stay or go together, and rows without an id stay only where no equal text has one.
     Other columns of ``docs`` are ignored.
     """
-    checkpoint_root(docs.sparkSession)
-    text = normalised(F.col(text_col))
-    digests = docs.select(
-        F.col(id_col).alias("id"), F.unhex(F.sha2(text, 256)).alias("digest"), F.length(text).alias("n")
-    ).checkpoint()
-    bitmaps = repeated_slots(digests, slots).checkpoint()
-    marked = _with_bit(_with_bit(digests, bitmaps, 1, slots), bitmaps, 2, slots)
-    maybe = F.col("bit1") & F.col("bit2")
-    single = marked.where(~maybe).select("id", "digest", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    repeated = marked.where(maybe).select("id", "digest", "n")
+    return _groups(*_digests(docs, id_col, text_col, slots), id_col, slots)
+
+
+def _groups(digests: DataFrame, bitmaps: DataFrame, id_col: str, slots: int) -> DataFrame:
+    marked = _marked(digests, bitmaps, slots)
+    single = marked.where(~F.col("maybe")).select("id", "digest", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+    repeated = marked.where("maybe").select("id", "digest", "n")
     # The join also names the length, so both sides are shuffled for the join alone and adaptive
     # execution can split the partition of a text with very many copies.
     groups = repeated.groupBy("digest").agg(
@@ -86,12 +101,17 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
-def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int = FILTER_SLOTS) -> DataFrame:
     """``docs`` without the rows whose text an earlier id already has; all columns stay.
 
-    Rows go by id and text, so another text under the same id, or without one, stays.
+    Rows go by id and text, so another text under the same id, or without one, stays.  Only rows that
+    the filter can't tell to be unique are shuffled to look for copies.
     """
-    copies = duplicate_groups(docs, id_col, text_col).where(~F.col("kept"))
-    gone = copies.select(F.col(id_col).alias("_gone"), F.unhex("text_sha256").alias("_digest"))
-    digest = F.unhex(F.sha2(normalised(docs[text_col]), 256))
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["_gone"]) & (digest == gone["_digest"]), "left_anti")
+    digests, bitmaps = _digests(docs, id_col, text_col, slots)
+    copies = _groups(digests, bitmaps, "id", slots).where(~F.col("kept"))
+    gone = copies.select(F.col("id").alias("gone"), F.unhex("text_sha256").alias("gone_digest"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), _digest(F.col(text_col)).alias("digest"))
+    marked = _marked(rows, bitmaps, slots)
+    same = F.col("id").eqNullSafe(F.col("gone")) & (F.col("digest") == F.col("gone_digest"))
+    kept = marked.where("maybe").join(gone, same, "left_anti")
+    return marked.where(~F.col("maybe")).select("row.*").unionByName(kept.select("row.*"))
