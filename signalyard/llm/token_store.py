@@ -10,7 +10,6 @@ by a task that was run again, and is never read.
 
 from __future__ import annotations
 
-import io
 import uuid
 from collections.abc import Iterator
 
@@ -35,6 +34,26 @@ def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class Stored:
+    """An array in an open file.  Only the entries that are asked for are read."""
+
+    def __init__(self, file: pa.NativeFile, at: int, length: int, kind: str):
+        self.file, self.at, self.length, self.kind = file, at, length, np.dtype(kind)
+
+    def __len__(self) -> int:
+        return self.length
+
+    def slice(self, start: int, stop: int) -> np.ndarray:
+        size = self.kind.itemsize
+        return np.frombuffer(self.file.read_at((stop - start) * size, self.at + start * size), self.kind)
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        return np.array([self.slice(i, i + 1)[0] for i in places.tolist()], self.kind)
+
+
+Entries = np.ndarray | Stored
+
+
 class PerfectHash:
     """Maps n distinct keys to 0..n-1.
 
@@ -42,9 +61,9 @@ class PerfectHash:
     next, smaller level.  A key's number is the count of taken places before its own.
     """
 
-    def __init__(self, sizes: np.ndarray, words: np.ndarray):
+    def __init__(self, sizes: np.ndarray, words: Entries, before: Entries):
         self.sizes, self.words = sizes, words  # places of each level, and all of them as bits
-        self.before = np.concatenate([[0], np.cumsum(np.bitwise_count(words).astype(np.int64))])
+        self.before = before  # how many places are taken before each word of bits
 
     @staticmethod
     def over(keys: np.ndarray) -> PerfectHash:
@@ -57,7 +76,9 @@ class PerfectHash:
             taken.append(own)
             keys = keys[~own[place]]
         bits = np.packbits(np.concatenate(taken), bitorder="little") if taken else np.zeros(0, np.uint8)
-        return PerfectHash(np.array(sizes, np.int64), bits.view("<u8"))
+        words = bits.view("<u8")
+        counts = np.bitwise_count(words).astype(np.int64)
+        return PerfectHash(np.array(sizes, np.int64), words, np.cumsum(counts) - counts)
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """The number of each key, -1 for keys that settle nowhere (other keys may get any number)."""
@@ -75,9 +96,12 @@ class PerfectHash:
 class ShardIndex:
     """Where the documents of one shard lie.  ``bounds`` are in ids, ``keys`` in file order."""
 
-    def __init__(self, keys: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, words: np.ndarray, prints: np.ndarray, first: np.ndarray):
+    #: The arrays of an index file, in order, after their lengths.
+    LAYOUT = {"sizes": "<i8", "words": "<u8", "before": "<i8", "prints": "<u4", "first": "<i8", "bounds": "<i8", "keys": "<i8"}
+
+    def __init__(self, sizes: np.ndarray, words: Entries, before: Entries, prints: Entries, first: Entries, bounds: Entries, keys: Entries):
         self.keys, self.bounds, self.prints, self.first = keys, bounds, prints, first
-        self.hash = PerfectHash(sizes, words)
+        self.hash = PerfectHash(sizes, words, before)
 
     @staticmethod
     def over(keys: np.ndarray, lengths: np.ndarray) -> ShardIndex:
@@ -87,23 +111,38 @@ class ShardIndex:
         prints, places = np.zeros(len(distinct), np.uint32), np.zeros(len(distinct), np.int64)
         slots = hashed.slots(distinct)
         prints[slots], places[slots] = _mixed(distinct, 1 << 20).astype(np.uint32), first
-        return ShardIndex(keys, np.concatenate([[0], np.cumsum(lengths)]), hashed.sizes, hashed.words, prints, places)
+        return ShardIndex(hashed.sizes, hashed.words, hashed.before, prints, places, np.concatenate([[0], np.cumsum(lengths)]), keys)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place in the file of each key's (first) document, -1 for keys that the shard doesn't have."""
         slots = self.hash.slots(keys)
         known = slots >= 0
         known[known] = self.prints[slots[known]] == _mixed(keys[known], 1 << 20).astype(np.uint32)
-        return np.where(known, self.first[np.where(known, slots, 0)] if len(self.first) else -1, -1)
+        places = np.full(len(keys), -1, np.int64)
+        places[known] = self.first[slots[known]]
+        return places
 
     def to_bytes(self) -> bytes:
-        out = io.BytesIO()
-        np.savez(out, keys=self.keys, bounds=self.bounds, sizes=self.hash.sizes, words=self.hash.words, prints=self.prints, first=self.first)
-        return out.getvalue()
+        arrays = (self.hash.sizes, self.hash.words, self.hash.before, self.prints, self.first, self.bounds, self.keys)
+        parts = [np.asarray(a).astype(kind) for a, kind in zip(arrays, self.LAYOUT.values())]
+        return np.array([len(a) for a in parts], "<i8").tobytes() + b"".join(a.tobytes() for a in parts)
+
+    @staticmethod
+    def in_file(file: pa.NativeFile) -> ShardIndex:
+        """An index whose entries stay in the file until they are needed."""
+        at = 8 * len(ShardIndex.LAYOUT)
+        lengths, arrays = np.frombuffer(file.read_at(at, 0), "<i8").tolist(), []
+        for length, kind in zip(lengths, ShardIndex.LAYOUT.values()):
+            arrays.append(Stored(file, at, length, kind))
+            at += length * np.dtype(kind).itemsize
+        return ShardIndex(arrays[0].slice(0, lengths[0]), *arrays[1:])
 
     @staticmethod
-    def from_bytes(data: bytes) -> ShardIndex:
-        return ShardIndex(**np.load(io.BytesIO(data)))
+    def loaded(file: pa.NativeFile) -> ShardIndex:
+        """The whole index in memory."""
+        index = ShardIndex.in_file(file)
+        lazy = (index.hash.words, index.hash.before, index.prints, index.first, index.bounds, index.keys)
+        return ShardIndex(index.hash.sizes, *(a.slice(0, len(a)) for a in lazy))
 
 
 def _open(path: str) -> tuple[pafs.FileSystem, str]:
@@ -179,11 +218,13 @@ def write_store(
 
 
 def _rows(folder: str, shard: str, width: int, start: int, step: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """(key, start, ids) of a shard's documents, read in parts of about ``step`` ids."""
+    """(key, start, ids) of a shard's documents, found by their keys and read in parts of about ``step`` ids."""
     fs, at = _open(folder)
     with fs.open_input_file(f"{at}/{shard}.index") as f:
-        index = ShardIndex.from_bytes(f.read())
-    bounds, i = index.bounds, 0
+        index = ShardIndex.loaded(f)
+    # The hash gives the first document of each key; those that share it follow in the file.
+    places = index.find(index.keys) + np.arange(len(index.keys)) - np.searchsorted(index.keys, index.keys)
+    bounds, i = np.append(index.bounds[places], index.bounds[-1]), 0
     with fs.open_input_file(f"{at}/{shard}.ids") as f:
         while i < len(index.keys):
             j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + step, side="right")) - 1)
@@ -211,10 +252,10 @@ def look_up(folder: str, shard: str, width: int, key: int) -> np.ndarray | None:
     """The ids of one document, by its key: a few reads whatever the shard's size; None if the shard doesn't have it."""
     fs, at = _open(folder)
     with fs.open_input_file(f"{at}/{shard}.index") as f:
-        index = ShardIndex.from_bytes(f.read())
-    place = int(index.find(np.array([key], np.int64))[0])
-    if place < 0:
-        return None
-    start, end = index.bounds[place : place + 2].tolist()
+        index = ShardIndex.in_file(f)
+        place = int(index.find(np.array([key], np.int64))[0])
+        if place < 0:
+            return None
+        start, end = index.bounds.slice(place, place + 2).tolist()
     with fs.open_input_file(f"{at}/{shard}.ids") as f:
         return np.frombuffer(f.read_at((end - start) * width, start * width), f"<u{width}")

@@ -105,6 +105,22 @@ def test_perfect_hash():
     assert sorted(token_store.PerfectHash.over(keys).slots(keys).tolist()) == list(range(len(keys)))
 
 
+def test_one_key_reads_little_of_an_index():
+    class Counted:
+        def __init__(self, data: bytes):
+            self.data, self.read = data, 0
+
+        def read_at(self, size: int, at: int) -> bytes:
+            self.read += size
+            return self.data[at : at + size]
+
+    keys = np.unique(np.random.default_rng(2).integers(-(1 << 60), 1 << 60, 100_000))
+    file = Counted(token_store.ShardIndex.over(keys, np.ones(len(keys), np.int64)).to_bytes())
+    assert token_store.ShardIndex.in_file(file).find(keys[[7, 70_000]]).tolist() == [7, 70_000]
+    assert file.read < 2_000 < len(file.data)
+    assert (token_store.ShardIndex.loaded(file).find(keys) == np.arange(len(keys))).all()
+
+
 def made_up(language: str, seed: int) -> str:
     letters = {"xx": "abcde", "yy": "cdefg"}[language]
     pick = random.Random(seed)
