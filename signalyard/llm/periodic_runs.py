@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import itertools
 from bisect import bisect
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
