@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.operators import activity as A
-from signalyard.operators.windows import sliding_counts
 from signalyard.session import cluster_cores, new_work_dir
 from signalyard.sources.tables import ACTIVITY_DELIVERIES, ACTIVITY_MESSAGES, REPOSITORIES, read_table, read_topic
 from signalyard.streaming.batches import BatchOutputs, replay_deliveries
+from signalyard.streaming.common import run_to_end, topic_archive_stream
 from signalyard.streaming.current_languages import language_counts, start_current_languages
+from signalyard.streaming.language_trends import TrendPaths, language_events, run_language_trends
+from signalyard.streaming.pane_counts import counted_windows, start_pane_counts
 from signalyard.streaming.type_windows import start_type_counts, type_windows
 
 REPO_PREFIX = "https://code.example.net/"
@@ -106,20 +109,37 @@ def batch_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.batch_counts(_events(spark, data_dir), ["language"], BATCH_MS)
 
 
+def _messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    schema = read_table(spark, data_dir, ACTIVITY_MESSAGES).schema
+    return topic_archive_stream(spark, data_dir, schema, glob=f"{ACTIVITY_MESSAGES}.parquet")
+
+
+def _valid(messages: DataFrame) -> DataFrame:
+    return A.valid_events(A.decode_activity(messages, dedupe=False)).withColumn("at", F.col("timestamp"))
+
+
+def _windows(spark: SparkSession, data_dir: str, events: Callable[[DataFrame], DataFrame], key: str, length_s: int) -> DataFrame:
+    """Sliding counts of all that a job on the stream of messages counted."""
+    folder = new_work_dir(spark, f"{key}_windows")
+    outputs = BatchOutputs(f"{folder}/job")
+    messages = _messages_stream(spark, data_dir)
+    run_to_end(start_pane_counts(messages, outputs, f"{folder}/checkpoint", events, key, SLIDE_S, {"availableNow": True}))
+    return counted_windows(spark, outputs, key, length_s, SLIDE_S)
+
+
 def type_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding 20 s counts by event type, every 2 s, of arrival time."""
-    return sliding_counts(_events(spark, data_dir), F.col("timestamp"), ["event_type"], TYPE_WINDOW_S, SLIDE_S)
+    return _windows(spark, data_dir, _valid, "event_type", TYPE_WINDOW_S)
 
 
 def emotion_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding 60 s counts by emotion label, every 2 s, of arrival time."""
-    labelled = A.emotions(_events(spark, data_dir))
-    return sliding_counts(labelled, F.col("timestamp"), ["label"], EMOTION_WINDOW_S, SLIDE_S)
+    return _windows(spark, data_dir, lambda messages: A.emotions(_valid(messages)), "label", EMOTION_WINDOW_S)
 
 
 def _language_windows(spark: SparkSession, data_dir: str, length_s: int) -> DataFrame:
-    shown = _enriched(spark, data_dir).withColumn("language", A.shown_language())
-    return sliding_counts(shown, F.col("timestamp"), ["language"], length_s, SLIDE_S)
+    events = partial(language_events, _repos(spark, data_dir), REPO_PREFIX)
+    return _windows(spark, data_dir, events, "language", length_s)
 
 
 def language_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,9 +154,11 @@ def incremental_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_time_type_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding 20 s counts by event type on the events' own creation time."""
-    events = _events(spark, data_dir).withColumn("event_time", A.event_time(F.col("created_at")))
-    events = events.where(F.col("event_time").isNotNull())
-    return sliding_counts(events, F.col("event_time"), ["event_type"], TYPE_WINDOW_S, SLIDE_S)
+
+    def events(messages: DataFrame) -> DataFrame:
+        return _valid(messages).withColumn("at", A.event_time(F.col("created_at"))).where(F.col("at").isNotNull())
+
+    return _windows(spark, data_dir, events, "event_type", TYPE_WINDOW_S)
 
 
 def trending_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,23 +177,9 @@ def activity_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole streaming job over the topic archive: decoded, enriched, windowed, snapshotted."""
-    from signalyard.streaming.common import topic_archive_stream
-    from signalyard.streaming.language_trends import TrendPaths, run_language_trends
-
-    schema = read_table(spark, data_dir, ACTIVITY_MESSAGES).schema
-    stream = topic_archive_stream(spark, data_dir, schema, glob=f"{ACTIVITY_MESSAGES}.parquet")
     paths = TrendPaths(new_work_dir(spark, "language_trends"))
-    # State is spread over the cluster's cores: its size follows the windows kept, not the input.
-    return run_language_trends(
-        spark,
-        stream,
-        _repos(spark, data_dir),
-        paths,
-        REPO_PREFIX,
-        length_s=LANGUAGE_WINDOW_S,
-        slide_s=SLIDE_S,
-        state_partitions=cluster_cores(spark),
-    )
+    messages = _messages_stream(spark, data_dir)
+    return run_language_trends(spark, messages, _repos(spark, data_dir), paths, REPO_PREFIX, length_s=LANGUAGE_WINDOW_S, slide_s=SLIDE_S)
 
 
 def _replay(spark: SparkSession, data_dir: str, inbox: str, start: Callable[[DataFrame], object]) -> None:

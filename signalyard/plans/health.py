@@ -62,20 +62,25 @@ def critical_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.critical_window_counts(H.valid_events(_decoded(spark, data_dir)), "timestamp", ALERT_WINDOW)
 
 
-def _alerts(spark: SparkSession, data_dir: str, time_col: str) -> DataFrame:
+def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     events = H.valid_events(_decoded(spark, data_dir))
-    return H.threshold_alerts(events, time_col, ALERT_WINDOW, ALERT_THRESHOLD)
+    return H.threshold_alerts(events, "timestamp", ALERT_WINDOW, ALERT_THRESHOLD)
 
 
-def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts on arrival-time windows: the alert job run over the topic as a stream, and its store read back."""
+def _streamed_alerts(spark: SparkSession, data_dir: str, time_col: str) -> DataFrame:
+    """The alert job run over the topic as a stream, and its store read back."""
     schema = read_table(spark, data_dir, HEALTH_MESSAGES).schema
     messages = topic_archive_stream(spark, data_dir, schema, glob=f"{HEALTH_MESSAGES}.parquet")
     paths = IngestPaths(new_work_dir(spark, "alerts"))
-    run_to_end(start_alerts_query(messages, paths, ALERT_WINDOW, ALERT_THRESHOLD, ALERT_TOPIC, {"availableNow": True}))
+    run_to_end(start_alerts_query(messages, paths, ALERT_WINDOW, ALERT_THRESHOLD, ALERT_TOPIC, {"availableNow": True}, time_col))
     return current_alerts(spark, paths)
 
 
+def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts on arrival-time windows."""
+    return _streamed_alerts(spark, data_dir, "timestamp")
+
+
 def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every alert while its window gained events, from a job restarted after each delivery."""
     folder = new_work_dir(spark, "alert_history")
@@ -93,17 +98,17 @@ def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_time_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on the devices' own event time."""
-    return _alerts(spark, data_dir, "ts")
+    return _streamed_alerts(spark, data_dir, "ts")
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of a source: back-to-back alert windows merged into one episode."""
-    return H.alert_episodes(_alerts(spark, data_dir, "timestamp"))
+    return H.alert_episodes(_alerts(spark, data_dir))
 
 
 def alert_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts as JSON messages keyed by source."""
-    return H.alert_messages(_alerts(spark, data_dir, "timestamp"), ALERT_TOPIC)
+    return H.alert_messages(_alerts(spark, data_dir), ALERT_TOPIC)
 
 
 def source_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from signalyard.operators.number_runs import as_runs, merge_runs, outside_runs
 from signalyard.schemas import OFFSET_RUN
-from signalyard.streaming.common import VERSION, finished_folders, folder_stream, run_to_end, version_base
+from signalyard.streaming.common import VERSION, finished_folders, folder_stream, run_to_end, start_with_partitions, version_base
 
 #: (batch, version, hold) to the outputs of a batch, by name; ``hold`` persists a table until they are committed.
 Handler = Callable[[DataFrame, int, Callable[[DataFrame], DataFrame]], dict[str, DataFrame]]
@@ -84,10 +84,13 @@ def log_rows(version: int, added: DataFrame, everything: Callable[[], DataFrame]
     return everything() if version % COMPACT_EVERY == 0 else added
 
 
-def start_batches(stream: DataFrame, outputs: BatchOutputs, checkpoint: str, handle: Handler, trigger: dict):
+def start_batches(
+    stream: DataFrame, outputs: BatchOutputs, checkpoint: str, handle: Handler, trigger: dict, state_partitions: int | None = None
+):
     """Start a job that commits what ``handle`` returns for each micro-batch.
 
-    A batch that is committed already is skipped.
+    A batch that is committed already is skipped.  ``state_partitions`` is for streams with state of
+    their own; see :func:`start_with_partitions`.
     """
     spark = stream.sparkSession
     base = version_base(spark, checkpoint, [f"{outputs.root}/{COMMITS}"])
@@ -95,7 +98,8 @@ def start_batches(stream: DataFrame, outputs: BatchOutputs, checkpoint: str, han
     def commit(batch: DataFrame, batch_id: int) -> None:
         commit_batch(outputs, batch, base + batch_id, handle)
 
-    return stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint).trigger(**trigger)
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def commit_batch(outputs: BatchOutputs, batch: DataFrame, version: int, handle: Handler) -> None:
