@@ -192,6 +192,70 @@ def longest_silence(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     )
 
 
+def outages(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+    """``client, start_ts, last_ts, end_ts, outage_ms, reports``: each client's times in critical health.
+
+    A client's level at a device time is the worst it sent with it.  An outage is a run of critical
+    times and ends with the next time after it; one without such a time is still open.
+
+    Runs are first found within buckets of ``bucket_ms``.  Only a bucket's first and last run can go on
+    in another, so no more than two rows per client and bucket are put in order across buckets.
+    """
+    ms = F.unix_millis("ts")
+    levels = events.groupBy("client", F.floor(ms / bucket_ms).alias("bucket"), ms.alias("at")).agg((F.max("health") == CRITICAL).alias("critical"))
+    within = Window.partitionBy("client", "bucket").orderBy("at")
+    so_far = within.rowsBetween(Window.unboundedPreceding, 0)
+    turns = F.coalesce(F.lag("critical").over(within) != F.col("critical"), F.lit(True)).cast("int")
+    numbered = levels.withColumn("next", F.lead("at").over(within)).withColumn("turns", turns).withColumn("run", F.sum("turns").over(so_far))
+    runs = numbered.groupBy("client", "bucket", "run", "critical").agg(
+        F.min("at").alias("start"), F.max("at").alias("last"), F.max_by("next", "at").alias("end"), F.count(F.lit(1)).alias("reports")
+    )
+    # The first run of a bucket has number 1; nothing in the bucket follows the last one.
+    edge = (F.col("run") == 1) | F.col("end").isNull()
+    across = Window.partitionBy("client").orderBy("start")
+    begins = (F.col("run") > 1) | F.coalesce(F.lag("critical").over(across) != F.col("critical"), F.lit(True))
+    edges = runs.where(edge).withColumn("begins", begins.cast("int")).withColumn("end", F.coalesce("end", F.lead("start").over(across)))
+    chained = edges.withColumn("chain", F.sum("begins").over(across.rowsBetween(Window.unboundedPreceding, 0))).where("critical")
+    joined = chained.groupBy("client", "chain").agg(
+        F.min("start").alias("start"), F.max("last").alias("last"), F.max_by("end", "start").alias("end"), F.sum("reports").alias("reports")
+    )
+    columns = ["client", "start", "last", "end", "reports"]
+    return runs.where(F.col("critical") & ~edge).select(*columns).unionByName(joined.select(*columns)).select(
+        "client",
+        F.timestamp_millis("start").alias("start_ts"),
+        F.timestamp_millis("last").alias("last_ts"),
+        F.timestamp_millis("end").alias("end_ts"),
+        (F.col("end") - F.col("start")).alias("outage_ms"),
+        "reports",
+    )
+
+
+def audit_positions(events: DataFrame, store: DataFrame) -> DataFrame:
+    """``partition, offset, kind`` of every position that has a valid message or a stored event.
+
+    Kinds: ``matched``; ``altered``, stored with other values; ``stray``, stored without a valid message;
+    ``missing``, not stored though a later position of the partition is; ``pending``, not stored yet.
+    """
+    key, values = ["partition", "offset"], F.struct("id", "ts", "source", "client", "health")
+    sent = events.select(*key, values.alias("sent"))
+    kept = store.select(*key, values.alias("kept"))
+    reached = store.groupBy("partition").agg(F.max("offset").alias("reached"))
+    kind = (
+        F.when(F.col("sent").isNull(), "stray")
+        .when(F.col("kept").isNotNull(), F.when(F.col("sent") == F.col("kept"), "matched").otherwise("altered"))
+        .when(F.col("offset") < F.col("reached"), "missing")
+        .otherwise("pending")
+    )
+    return sent.join(kept, key, "full").join(reached, "partition", "left").select(*key, kind.alias("kind"))
+
+
+def audit_summary(positions: DataFrame, partitions: DataFrame) -> DataFrame:
+    """``partition, matched, altered, stray, missing, pending``: positions of each kind in each of ``partitions``."""
+    kinds = ["matched", "altered", "stray", "missing", "pending"]
+    counts = positions.groupBy("partition").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds])
+    return partitions.select("partition").distinct().join(counts, "partition", "left").fillna(0, kinds)
+
+
 def alert_episodes(alerts: DataFrame, window_ms: int = 5000) -> DataFrame:
     """Merge a source's alerts in back-to-back windows into episodes.
 

@@ -11,8 +11,9 @@ from signalyard.schemas import STORED_EVENT
 from signalyard.session import new_work_dir
 from signalyard.sources.stores import insert_absent, read_folder
 from signalyard.sources.tables import EVENT_STORE, HEALTH_DELIVERIES, HEALTH_MESSAGES, read_table, read_topic
-from signalyard.streaming.batches import replay_deliveries
+from signalyard.streaming.batches import BatchOutputs, replay_deliveries
 from signalyard.streaming.common import run_to_end, topic_archive_stream
+from signalyard.streaming.delivery_delays import delays_by_hour, start_delays
 from signalyard.streaming.health_ingest import (
     IngestPaths,
     current_alerts,
@@ -67,10 +68,14 @@ def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.threshold_alerts(events, "timestamp", ALERT_WINDOW, ALERT_THRESHOLD)
 
 
+def _messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    schema = read_table(spark, data_dir, HEALTH_MESSAGES).schema
+    return topic_archive_stream(spark, data_dir, schema, glob=f"{HEALTH_MESSAGES}.parquet")
+
+
 def _streamed_alerts(spark: SparkSession, data_dir: str, time_col: str) -> DataFrame:
     """The alert job run over the topic as a stream, and its store read back."""
-    schema = read_table(spark, data_dir, HEALTH_MESSAGES).schema
-    messages = topic_archive_stream(spark, data_dir, schema, glob=f"{HEALTH_MESSAGES}.parquet")
+    messages = _messages_stream(spark, data_dir)
     paths = IngestPaths(new_work_dir(spark, "alerts"))
     run_to_end(start_alerts_query(messages, paths, ALERT_WINDOW, ALERT_THRESHOLD, ALERT_TOPIC, {"availableNow": True}, time_col))
     return current_alerts(spark, paths)
@@ -166,8 +171,7 @@ def event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingested(spark: SparkSession, data_dir: str) -> IngestPaths:
     """The health job run once over the topic archive, continuing the given store."""
-    schema = read_table(spark, data_dir, HEALTH_MESSAGES).schema
-    stream = topic_archive_stream(spark, data_dir, schema, glob=f"{HEALTH_MESSAGES}.parquet")
+    stream = _messages_stream(spark, data_dir)
     partitions = _messages(spark, data_dir).select("partition").distinct()
     paths = IngestPaths(new_work_dir(spark, "health_ingest"))
     run_ingest(spark, stream, partitions, paths, prior=_store(spark, data_dir))
@@ -187,3 +191,27 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client's last event and the longest time without one."""
     return H.longest_silence(H.valid_events(_decoded(spark, data_dir)))
+
+
+def device_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When every device was in critical health, for how long, and whether it still is."""
+    return H.outages(H.valid_events(_decoded(spark, data_dir)))
+
+
+def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events store held against the topic: positions that match, differ, have no message, or are not stored.
+
+    Every position is written with its kind, one folder per kind, so that a repair job reads only what it mends.
+    """
+    store, folder = _store(spark, data_dir), f"{new_work_dir(spark, 'store_audit')}/positions"
+    H.audit_positions(health_decode(spark, data_dir), store).write.partitionBy("kind").parquet(folder)
+    partitions = _messages(spark, data_dir).select("partition").union(store.select("partition"))
+    return H.audit_summary(spark.read.schema("partition int, offset bigint, kind string").parquet(folder), partitions)
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and worst delays between device and topic per source and hour, from the topic read as a stream."""
+    folder = new_work_dir(spark, "delivery_delays")
+    outputs = BatchOutputs(f"{folder}/job")
+    run_to_end(start_delays(_messages_stream(spark, data_dir), outputs, f"{folder}/checkpoint", {"availableNow": True}))
+    return delays_by_hour(spark, outputs)
