@@ -1,17 +1,18 @@
-"""Near-duplicate documents: an exact Jaccard join over word shingles, without pairs of copies.
+"""Near-duplicate documents: a Jaccard join over word shingles, without pairs of copies.
 
 1. Documents with equal shingle sets form a class; one document stands for it from here on.
 2. Two sets that are similar enough share one of the first few shingles of both, in any order of
    all shingles that the sets themselves did not choose (the order of their hashes, with shingles
    of widely shared passages last).  Those few shingles connect documents into groups of similar
    ones; a document that shares none is unique.
-3. A token-group matrix decides what to compare: each group (cut into blocks of bounded size)
-   keeps the union of its shingles, a document's overlap with the union bounds its overlap with
-   every member, and only blocks that can hold a similar set are opened for exact counts.
+3. Groups are cut into blocks of bounded size in which documents with the same first shingle lie
+   together.  A token-group matrix over the first shingles decides which blocks a document is sent to:
+   those that hold one of its own.  Within a block, a second matrix keeps the union of shingles of each
+   small group of similar documents; a document's overlap with a union bounds its overlap with every
+   member, and only groups that can hold a similar set are opened for exact counts.
 4. Linked classes are joined into components.
 
-What is compared grows with the square of a group of similar but different texts only, in tasks
-of bounded size.
+Two similar sets miss each other's first shingles with a chance of MISS; all links found are exact.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from signalyard.llm.arrow_text import text_slices
 from signalyard.llm.components import connected_components
+from signalyard.operators.ranking import rank_in_groups
 from signalyard.session import checkpoint_root
 
 WORDS = 5
@@ -147,31 +149,59 @@ def _sketches(docs: DataFrame, common: np.ndarray) -> DataFrame:
     return docs.mapInArrow(sketch, "id long, n long, set_id binary, first array<long>")
 
 
-def _overlaps(own: np.ndarray, shingles: np.ndarray, member: np.ndarray, members: int) -> np.ndarray:
-    """How many shingles a set shares with each member of a block, whose shingles come sorted."""
-    low, high = np.searchsorted(shingles, own, "left"), np.searchsorted(shingles, own, "right")
+def _spans(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """All positions from each ``low`` up to its ``high``."""
     count = high - low
-    at = np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)
-    return np.bincount(member[at], minlength=members)
+    return np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)
+
+
+class TokenGroups:
+    """A block's sets in groups of similar ones, and the matrix of which shingles each group holds.
+
+    Sets with the same smallest shingle form a group: the more similar two sets are, the likelier they
+    share it.  A cell of the matrix is a number: the group times the number of shingles, plus the shingle's.
+    """
+
+    def __init__(self, sets: list[np.ndarray]):
+        sizes = np.array([len(s) for s in sets])
+        names, group = np.unique([s[0] for s in sets], return_inverse=True)
+        self.members, self.groups = len(sets), len(names)
+        member = np.repeat(np.arange(len(sets)), sizes)
+        self.shingles, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+        cells = group[member] * len(self.shingles) + shingle
+        order = np.argsort(cells, kind="stable")
+        self.cells, self.member = cells[order], member[order]
+        holder, held = np.divmod(self.cells[np.concatenate([[True], np.diff(self.cells) > 0])], len(self.shingles))
+        order = np.argsort(held, kind="stable")
+        self.holders, self.first = holder[order], np.searchsorted(held[order], np.arange(len(self.shingles) + 1))
+
+    def known(self, own: np.ndarray) -> np.ndarray:
+        """The numbers of those shingles of a set that the block holds."""
+        at = np.minimum(np.searchsorted(self.shingles, own), len(self.shingles) - 1)
+        return at[self.shingles[at] == own]
+
+    def opened(self, own: np.ndarray) -> np.ndarray:
+        """The groups that share enough shingles with a set to hold a similar one."""
+        known = self.known(own)
+        bound = np.bincount(self.holders[_spans(self.first[known], self.first[known + 1])], minlength=self.groups)
+        return np.flatnonzero(100 * bound >= PERCENT * len(own))
+
+    def overlaps(self, own: np.ndarray) -> np.ndarray:
+        """How many shingles a set shares with each member; 0 for members of groups that stay closed."""
+        cells = (self.opened(own)[:, None] * len(self.shingles) + self.known(own)).ravel()
+        found = _spans(np.searchsorted(self.cells, cells, "left"), np.searchsorted(self.cells, cells, "right"))
+        return np.bincount(self.member[found], minlength=self.members)
 
 
 def linked(left: list[tuple[int, np.ndarray]], right: list[tuple[int, np.ndarray]] | None) -> list[tuple[int, int]]:
     """Links between the (id, set) members of two blocks, or within one: enough of them to connect all that are similar."""
     members = left + (right or [])
-    opened = len(left)
     sizes = np.array([len(s) for _, s in left])
-    shingles = np.concatenate([s for _, s in left])
-    order = np.argsort(shingles, kind="stable")
-    member, shingles = np.repeat(np.arange(opened), sizes)[order], shingles[order]
-    union = shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])]
+    groups = TokenGroups([s for _, s in left])
     label = np.arange(len(members))
-    for q in range(0 if right is None else opened, len(members)):
+    for q in range(0 if right is None else len(left), len(members)):
         own = members[q][1]
-        # The block's union bounds what any of its members shares with this set.
-        bound = np.count_nonzero(union[np.minimum(np.searchsorted(union, own), len(union) - 1)] == own)
-        if 100 * bound < PERCENT * len(own):
-            continue
-        shared = _overlaps(own, shingles, member, opened)
+        shared = groups.overlaps(own)
         similar = np.flatnonzero(100 * shared >= PERCENT * (sizes + len(own) - shared))
         old = np.unique(label[np.append(similar, q)])
         if len(old) > 1:
@@ -207,6 +237,25 @@ def _links(tiles: DataFrame) -> DataFrame:
     return ordered.mapInArrow(compare, "a long, b long")
 
 
+def _opened_blocks(groups: DataFrame, held: DataFrame) -> DataFrame:
+    """(node, component, own, other): a document's block in its group, and each block it is compared with.
+
+    ``held`` has the first shingles of every document.  Similar documents share one, so only blocks with
+    a shingle of the document can hold a similar one.
+    """
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    sized = groups.join(sizes, "component")
+    small = sized.where(F.col("size") <= BLOCK).select("node", "component", F.lit(0).alias("own"), F.lit(0).alias("other"))
+    tokens = held.withColumnRenamed("class_id", "node").join(sized.where(F.col("size") > BLOCK), "node")
+    smallest = tokens.groupBy("component", "node").agg(F.min("shingle").alias("smallest"))
+    ranked = rank_in_groups(smallest, "component", [F.col("smallest"), F.col("node")])
+    blocks = ranked.select("node", F.floor((F.col("rank") - 1) / BLOCK).cast("int").alias("own"))
+    tokens = tokens.join(blocks, "node").select("shingle", "component", "node", "own")
+    matrix = tokens.select("shingle", "component", F.col("own").alias("other")).distinct()
+    opened = tokens.join(matrix, ["shingle", "component"]).select("node", "component", "own", "other").distinct()
+    return small.unionByName(opened)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) for every row: the smallest id that it reaches by links.
 
@@ -226,9 +275,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     similar = held.join(hubs, "shingle").select(F.col("class_id").alias("a"), F.col("hub").alias("b"))
     groups = connected_components(similar)
 
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = groups.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    tiles = placed.select("node", "component", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
+    tiles = _opened_blocks(groups, held).select(
         F.col("node").alias("id"),
         "component",
         F.least("own", "other").alias("i"),
