@@ -6,10 +6,10 @@
    of widely shared passages last).  Those few shingles connect documents into groups of similar
    ones; a document that shares none is unique.
 3. Groups are cut into blocks of bounded size in which documents with the same first shingle lie
-   together.  A token-group matrix over the first shingles decides which blocks a document is sent to:
-   those that hold one of its own.  Within a block, a second matrix keeps the union of shingles of each
-   small group of similar documents; a document's overlap with a union bounds its overlap with every
-   member, and only groups that can hold a similar set are opened for exact counts.
+   together, and only blocks with a first shingle in common are compared.  A token-group matrix keeps
+   the union of shingles of each small group of similar documents in a block; a document's overlap with
+   a union bounds its overlap with every member, and only groups that can hold a similar set are opened
+   for exact counts.
 4. Linked classes are joined into components.
 
 Two similar sets miss each other's first shingles with a chance of MISS; all links found are exact.
@@ -237,23 +237,19 @@ def _links(tiles: DataFrame) -> DataFrame:
     return ordered.mapInArrow(compare, "a long, b long")
 
 
-def _opened_blocks(groups: DataFrame, held: DataFrame) -> DataFrame:
+def _opened_blocks(groups: DataFrame, classes: DataFrame) -> DataFrame:
     """(node, component, own, other): a document's block in its group, and each block it is compared with.
 
-    ``held`` has the first shingles of every document.  Similar documents share one, so only blocks with
-    a shingle of the document can hold a similar one.
+    Similar documents share one of their first shingles, so only blocks with a first shingle in common
+    can hold similar ones.
     """
-    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    sized = groups.join(sizes, "component")
-    small = sized.where(F.col("size") <= BLOCK).select("node", "component", F.lit(0).alias("own"), F.lit(0).alias("other"))
-    tokens = held.withColumnRenamed("class_id", "node").join(sized.where(F.col("size") > BLOCK), "node")
-    smallest = tokens.groupBy("component", "node").agg(F.min("shingle").alias("smallest"))
-    ranked = rank_in_groups(smallest, "component", [F.col("smallest"), F.col("node")])
-    blocks = ranked.select("node", F.floor((F.col("rank") - 1) / BLOCK).cast("int").alias("own"))
-    tokens = tokens.join(blocks, "node").select("shingle", "component", "node", "own")
-    matrix = tokens.select("shingle", "component", F.col("own").alias("other")).distinct()
-    opened = tokens.join(matrix, ["shingle", "component"]).select("node", "component", "own", "other").distinct()
-    return small.unionByName(opened)
+    first = groups.join(classes.select(F.col("class_id").alias("node"), "first"), "node")
+    ranked = rank_in_groups(first.withColumn("smallest", F.array_min("first")), "component", [F.col("smallest"), F.col("node")])
+    blocks = ranked.withColumn("own", F.floor((F.col("rank") - 1) / BLOCK).cast("int"))
+    matrix = blocks.select("component", "own", F.explode("first").alias("shingle")).distinct()
+    others = matrix.withColumnRenamed("own", "other")
+    pairs = matrix.join(others, ["component", "shingle"]).select("component", "own", "other").distinct()
+    return blocks.select("node", "component", "own").join(pairs, ["component", "own"])
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -275,7 +271,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     similar = held.join(hubs, "shingle").select(F.col("class_id").alias("a"), F.col("hub").alias("b"))
     groups = connected_components(similar)
 
-    tiles = _opened_blocks(groups, held).select(
+    tiles = _opened_blocks(groups, classes).select(
         F.col("node").alias("id"),
         "component",
         F.least("own", "other").alias("i"),
