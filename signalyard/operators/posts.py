topic_answer_times: parse the dump once

Symptom: Every line of the dump was parsed six times for one small table of months.
Evidence: Questions and answers were filtered from the posts separately, and the waits that join them were worked out anew for the counts, for the ranks and for the join of both; over 0.04 GB of lines 1,621,417 rows were read.
Fix: Questions of the topic and answers are kept from one pass over the posts, and their waits are kept for the counts and the ranks.
Effect: at 1 GB of input CPU 1501 -> 463 s, shuffle 0.09 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 1.80 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 203 -> 110 MB; at 6 GB of input CPU 9389 -> 1761 s, shuffle 0.52 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 51.90 -> 10.83 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 169 -> 136 MB; with hot keys, at 1 GB of input CPU 1455 -> 444 s, shuffle 0.09 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 1.80 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 169 -> 110 MB.

@@ -25,6 +25,7 @@ from signalyard.functions.xml import (
     is_single_element,
 )
 from signalyard.operators.ranking import global_rank, rank_in_groups, top_k, top_k_per_group
+from signalyard.session import checkpoint_root
 
 POST_COLUMNS = [
     "line_no",
@@ -317,12 +318,16 @@ def topic_answer_times(posts: DataFrame, topic: str) -> DataFrame:
     A question waits from its date to that of its earliest answer.  Posts that are equal in id, type,
     parent, date and tags count once.  The median is exact: waits are ranked within their month.
     """
-    distinct = posts.select("id", "post_type_id", "parent_id", "creation_date", "tags").distinct()
-    answers = distinct.where((F.col("post_type_id") == ANSWER) & F.col("parent_id").isNotNull())
+    checkpoint_root(posts.sparkSession)
+    is_question = (F.col("post_type_id") == QUESTION) & F.array_contains("tags", topic)
+    is_answer = (F.col("post_type_id") == ANSWER) & F.col("parent_id").isNotNull()
+    # Questions and answers are kept from one reading of the posts, and so are the waits for the counts and the ranks.
+    distinct = posts.where(is_question | is_answer).select("id", "post_type_id", "parent_id", "creation_date", "tags").distinct().checkpoint()
+    answers = distinct.where(F.col("post_type_id") == ANSWER)
     first = answers.groupBy(F.col("parent_id").alias("id")).agg(F.count(F.lit(1)).alias("answers"), F.min("creation_date").alias("first"))
     asked = topic_questions(distinct, topic).join(first, "id", "left")
     wait = F.unix_millis("first") - F.unix_millis("creation_date")
-    waits = asked.select(month_key(F.col("creation_date")).alias("month"), "answers", wait.alias("wait"))
+    waits = asked.select(month_key(F.col("creation_date")).alias("month"), "answers", wait.alias("wait")).checkpoint()
     months = waits.groupBy("month").agg(
         F.count(F.lit(1)).alias("questions"), F.count("wait").alias("answered"), F.coalesce(F.sum("answers"), F.lit(0)).alias("answers")
     )

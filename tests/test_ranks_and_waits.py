@@ -11,6 +11,7 @@ import brute_activity
 import brute_posts
 from pyspark.sql import functions as F
 
+from signalyard.operators import posts as P
 from signalyard.operators.health import longest_silence
 from signalyard.operators.ranking import rank_in_groups
 from signalyard.plans import activity, health, posts
@@ -105,6 +106,25 @@ def test_answer_times_from_files(spark, data_dir, tmp_path):
         assert got[month][3] is None if not waits else abs(got[month][3] - median(waits)) < 1e-6
 
 
+def test_answer_times_read_each_post_once(spark):
+    # Made-up posts: question 1 comes twice and has two answers, 2 has none, and 3 is on another topic; the last rows are odd.
+    at = [datetime(2012, 3, 4, 5, minute) for minute in range(10)]
+    asked = [(1, 1, None, at[0], [TOPIC]), (1, 1, None, at[0], [TOPIC]), (2, 1, None, at[1], [TOPIC]), (3, 1, None, at[2], ["jvm"])]
+    given = [(4, 2, 1, at[5], []), (5, 2, 1, at[3], []), (5, 2, 1, at[3], []), (6, 2, 3, at[4], [])]
+    odd = [(None, 1, None, at[6], [TOPIC]), (7, 2, None, at[7], []), (8, None, 1, at[8], [TOPIC]), (9, 1, None, at[9], None)]
+    rows = spark.createDataFrame(asked + given + odd, "id long, post_type_id int, parent_id long, creation_date timestamp, tags array<string>")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    got = P.topic_answer_times(rows.mapInArrow(counted, rows.schema), TOPIC).collect()
+    assert [tuple(r) for r in got] == [("2012-03", 3, 1, 2, 180.0)]
+    assert read.value == rows.count()
+
+
 def test_topic_report_from_a_dump_file(spark, tmp_path):
     # A made-up dump of a few lines.
     row = '<row Id="{}" PostTypeId="1" CreationDate="2012-0{}-04T05:06:07.089" Tags="&lt;scala&gt;&lt;{}&gt;" größe="1" />'
