@@ -14,9 +14,10 @@ from signalyard.operators import activity as A
 from signalyard.operators import health as H
 from signalyard.operators.number_runs import BUCKET, as_runs, merge_runs, outside_runs
 from signalyard.plans import activity, health, pages
+from signalyard.sources.topics import to_messages
 from signalyard.streaming.batches import COMPACT_EVERY, BatchOutputs, log_rows
 from signalyard.streaming.common import folder_stream
-from signalyard.streaming.page_ingest import FeedPaths, published_events, published_messages, run_page_ingest
+from signalyard.streaming.page_ingest import FeedPaths, process_pages, published_events, published_messages, run_page_ingest
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -110,6 +111,32 @@ def _poll(*ids):
 POLLS = [("f", 0, "r", _poll(3, 2, 1)), ("f", 1, "r", _poll(5, 4, 3)), ("f", 2, "r", "{}")]
 
 
+def test_only_new_events_of_a_batch_are_shuffled(spark, tmp_path):
+    odd = [("f", 1, "r", _poll(5, 4, 3)), ("f", 3, "r", None), ("f", 4, "r", "[]"), (None, 0, "r", _poll(9)), ("g", None, "r", _poll(9))]
+    batch = spark.createDataFrame(POLLS + odd, "feed string, page_seq bigint, request_id string, response string")
+    outputs = process_pages(FeedPaths(str(tmp_path)), "t", 8, batch, 0, lambda df: df)
+    assert sorted((r.feed, r.page_seq, r.id) for r in outputs["events"].collect()) == [("f", 0, 1), ("f", 0, 2), ("f", 0, 3), ("f", 1, 4), ("f", 1, 5)]
+    assert sorted((r.offset, json.loads(r.value)["id"]) for r in outputs["topic"].collect()) == [(0, 3), (1, 2), (2, 1), (3, 5), (4, 4)]
+    plan = outputs["events"]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("RepartitionByExpression") < plan.index("mark_before")  # steps are listed from the last to the first
+
+
+def test_messages_are_numbered_where_their_blocks_lie(spark):
+    rows = spark.range(1000).select((F.col("id") % 3).alias("feed"), (F.col("id") % 50).alias("page"), "id").repartition(4, "feed", "page")
+    offsets = spark.createDataFrame([(p, 100) for p in range(8)], "partition int, next_offset long")
+    order = [F.col("feed"), F.col("page"), F.col("id")]
+    sent = to_messages(rows, F.col("id").cast("string"), "t", 8, F.col("feed"), order, offsets, block=["feed", "page"])
+    by_partition = defaultdict(list)
+    for r in sorted(sent.collect(), key=lambda r: r.offset):
+        assert r.offset == 100 + len(by_partition[r.partition])
+        by_partition[r.partition].append(int(r.value))
+    for ids in by_partition.values():
+        assert ids == sorted(ids, key=lambda i: (i % 3, i % 50, i))
+    # Joined by block alone, rows stay where they lie.
+    joined = sent._jdf.queryExecution().optimizedPlan().toString().split("Join Inner, ")[1].splitlines()[0]
+    assert "feed" in joined and "__partition" not in joined
+
+
 @pytest.mark.parametrize("checkpoint, stops", [("same", (1, 3, 5)), ("new", (0, 2, 4))])
 def test_a_stop_between_any_two_writes_changes_nothing(spark, tmp_path, monkeypatch, checkpoint, stops):
     schema = "feed string, page_seq bigint, request_id string, response string"
